@@ -28,3 +28,8 @@ def money_sum(c: Column) -> Column:
 def pct_change(new: Column, old: Column) -> Column:
     """round((new - old) / old * 100, 2); NULL when old is NULL or 0."""
     return F.round(F.try_divide((new - old) * F.lit(100), F.nullif(old, F.lit(0))), 2).cast(SUM_TYPE)
+
+
+def mean_rounded(c: Column, digits: int = 2) -> Column:
+    """round(mean of non-NULL values, digits), divided exactly in decimals; NULL when there are none."""
+    return F.round(F.try_divide(F.sum(c).cast("decimal(28,4)"), F.count(c)), digits)

@@ -23,27 +23,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from kassa.operators.sizing import broadcast_if_small
 from kassa.session import cut_lineage
 
 NULL_KEY_SPREAD = 1024
 
 
-def _local_ranks(order_col: str) -> callable:
+def _local_ranks(order_col: str, by: list[str]) -> callable:
     def rank_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pos = 0
-        rank = 0
-        prev = None
-        prev_null = False
-        have_prev = False
+        pos = rank = 0
+        prev_group = prev_value = None
+        have_prev = prev_null = False
         for pdf in batches:
             out = []
-            for v in pdf[order_col].tolist():
-                pos += 1
+            cols = [[None if pd.isna(x) else x for x in pdf[c].tolist()] for c in by]
+            groups = list(zip(*cols)) if by else [()] * len(pdf)
+            for g, v in zip(groups, pdf[order_col].tolist()):
                 is_null = v is None or (isinstance(v, float) and pd.isna(v))
-                same = have_prev and ((is_null and prev_null) or (not is_null and not prev_null and v == prev))
+                if not have_prev or g != prev_group:
+                    pos = 0
+                    have_prev = False
+                pos += 1
+                same = have_prev and ((is_null and prev_null) or (not is_null and not prev_null and v == prev_value))
                 if not same:
                     rank = pos
-                prev, prev_null, have_prev = v, is_null, True
+                prev_group, prev_value, prev_null, have_prev = g, v, is_null, True
                 out.append(rank)
             yield pdf.assign(_lrank=pd.Series(out, dtype="int64", index=pdf.index))
 
@@ -56,23 +60,39 @@ def global_rank(
     out: str,
     descending: bool = True,
     partitions: int | None = None,
+    by: tuple[str, ...] = (),
+    nulls_first: bool = False,
 ) -> DataFrame:
-    """Add ``out`` = rank() over all rows ordered by ``order_col`` (ties share, next rank skips)."""
+    """Add ``out`` = rank() ordered by ``order_col``, over all rows or within groups ``by``.
+
+    Ties share a rank and the next rank skips. Rows are range-partitioned on
+    (``by``, order), so a large group is split over several tasks; each row's rank
+    is its rank inside its partition plus the number of rows of its group in the
+    partitions before it.
+    """
     spark = df.sparkSession
+    by = list(by)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_last()
-    ranged = cut_lineage(df.repartitionByRange(n, key).withColumn("_pid", F.spark_partition_id()))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy("_pid").count().select(
-        "_pid", F.coalesce(F.sum("count").over(before), F.lit(0)).cast("long").alias("_offset")
+    c = F.col(order_col)
+    if descending:
+        key = c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
+    else:
+        key = c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
+    sort_keys = [F.col(b).asc_nulls_first() for b in by] + [key]
+    ranged = cut_lineage(df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id()))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_pid", *by).count().select(
+        "_pid", *by, F.coalesce(F.sum("count").over(before), F.lit(0)).cast("long").alias("_offset")
     )
+    if not by:
+        offsets = F.broadcast(offsets)
+    else:
+        offsets = broadcast_if_small(offsets, 1_000_000)
     local_schema = StructType(ranged.schema.fields + [StructField("_lrank", LongType(), False)])
-    local = ranged.sortWithinPartitions(key).mapInPandas(_local_ranks(order_col), local_schema)
-    return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(out, (F.col("_offset") + F.col("_lrank")).cast("int"))
-        .drop("_pid", "_offset", "_lrank")
-    )
+    local = ranged.sortWithinPartitions(*sort_keys).mapInPandas(_local_ranks(order_col, by), local_schema)
+    cond = [local["_pid"] == offsets["_pid"]] + [local[b].eqNullSafe(offsets[b]) for b in by]
+    joined = local.join(offsets, cond).select(local["*"], offsets["_offset"])
+    return joined.withColumn(out, (F.col("_offset") + F.col("_lrank")).cast("int")).drop("_pid", "_offset", "_lrank")
 
 
 def band_count(

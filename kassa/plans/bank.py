@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.fx import AS_OF, BANK_CURRENCIES, BASE_CURRENCY, as_of_literal, current_rates, with_rate
-from kassa.functions.money import SUM_TYPE, money, money_sum, pct_change
+from kassa.functions.money import MONEY_TYPE, SUM_TYPE, mean_rounded, money, money_sum, pct_change
 from kassa.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_day
 from kassa.operators.relational import distinct_ledger
 from kassa.plans.duck_sql import exact_avg, round_div
@@ -40,7 +40,7 @@ def daily_report(tx: DataFrame) -> DataFrame:
         .agg(
             money_sum(F.col("amount_kzt")).alias("total_volume"),
             F.count(F.lit(1)).alias("tx_count"),
-            money(F.avg("amount_kzt")).alias("avg_amount"),
+            mean_rounded(F.col("amount_kzt")).cast(MONEY_TYPE).alias("avg_amount"),
         )
     )
     order = Window.orderBy("day", "type")
