@@ -45,7 +45,7 @@ def day_partitioned_copy(df: DataFrame, label: str, day_col: str = "day") -> Dat
 def bucketed_table(df: DataFrame, label: str, col: str, buckets: int) -> DataFrame:
     """Save as a catalog table bucketed and sorted by ``col``; return a reader of it."""
     spark = df.sparkSession
-    name = f"{label}_{fresh_location(spark, label).rsplit('-', 1)[-1]}"
+    name = f"{label}_{fresh_location(spark, label).rsplit('-', 1)[-1]}".replace("-", "_")
     (
         df.write.bucketBy(buckets, col)
         .sortBy(col)

@@ -37,12 +37,18 @@ def write_sorted(df: DataFrame, path: str, cols: Sequence[str], partitions: int
     return write_parquet(laid, path)
 
 
-def publish_set(spark: SparkSession, label: str, tables: dict[str, DataFrame]) -> str:
+def publish_set(
+    spark: SparkSession,
+    label: str,
+    tables: dict[str, DataFrame],
+    partition_by: dict[str, Sequence[str]] | None = None,
+) -> str:
     """Write each table under one new location, then the manifest; return the location."""
     root = fresh_location(spark, label)
+    partition_by = partition_by or {}
     counts = []
     for name, df in tables.items():
-        write_parquet(df, f"{root}/{name}")
+        write_parquet(df, f"{root}/{name}", partition_by.get(name, ()))
         counts.append((name, spark.read.parquet(f"{root}/{name}").count()))
     manifest = spark.createDataFrame(counts, "table_name string, rows_written bigint")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/{MANIFEST}")
