@@ -135,3 +135,54 @@ def band_count(
     w = Window.partitionBy(key, "_b").orderBy("_tsu").rangeBetween(-width_us, width_us)
     counted = exploded.withColumn(out, F.when(valid, F.count(F.lit(1)).over(w)).otherwise(F.lit(0)).cast("long"))
     return counted.filter(F.col("_pos") == 0).drop("_pos", "_b", "_tsu")
+
+
+def _local_cumsum(value_col: str, by: list[str]) -> callable:
+    def cumsum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        prev_group = None
+        total = None
+        for pdf in batches:
+            out = []
+            cols = [[None if pd.isna(x) else x for x in pdf[c].tolist()] for c in by]
+            for g, v in zip(zip(*cols), pdf[value_col].tolist()):
+                if total is None or g != prev_group:
+                    total = 0
+                if v is not None and not (isinstance(v, float) and pd.isna(v)):
+                    total = total + v
+                prev_group = g
+                out.append(total)
+            yield pdf.assign(_lsum=pd.Series(out, dtype="object", index=pdf.index))
+
+    return cumsum_batches
+
+
+def running_sum(
+    df: DataFrame,
+    by: tuple[str, ...],
+    order_col: str,
+    value_col: str,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = sum of ``value_col`` over rows of the same ``by`` group up to this one in ``order_col``.
+
+    ``order_col`` must be unique within a group. Rows are range-partitioned on
+    (by, order), so one busy group is spread over several tasks; each task sums
+    locally and adds the totals of its group in the partitions before it.
+    """
+    spark = df.sparkSession
+    by = list(by)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_keys = [F.col(b).asc_nulls_first() for b in by] + [F.col(order_col).asc_nulls_first()]
+    ranged = cut_lineage(df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id()))
+    value_type = df.schema[value_col].dataType
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_pid", *by).agg(F.sum(value_col).alias("_s")).select(
+        "_pid", *by, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset")
+    )
+    offsets = broadcast_if_small(offsets, 1_000_000)
+    local_schema = StructType(ranged.schema.fields + [StructField("_lsum", value_type, True)])
+    local = ranged.sortWithinPartitions(*sort_keys).mapInPandas(_local_cumsum(value_col, by), local_schema)
+    cond = [local["_pid"] == offsets["_pid"]] + [local[b].eqNullSafe(offsets[b]) for b in by]
+    joined = local.join(offsets, cond).select(local["*"], offsets["_offset"])
+    return joined.withColumn(out, (F.col("_offset") + F.col("_lsum")).cast(value_type)).drop("_pid", "_offset", "_lsum")
