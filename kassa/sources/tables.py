@@ -159,12 +159,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, data_dir).employees`` reads that table on first use."""
+    """Lazy accessor: ``Tables(spark, data_dir).employees`` reads that table on first use; overrides win."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
+
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """The same tables with some replaced, e.g. by the outputs of an earlier step."""
+        return Tables(self.spark, self.data_dir, {**self._cache, **tables})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
