@@ -36,9 +36,21 @@ def with_derived(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.withColumn(name, expr)
 
 
+def by_time_range(df: DataFrame, day_col: str = "day", time_col: str | None = "created_at") -> DataFrame:
+    """Range-partition on (day, time) so each writer task covers a contiguous span of days.
+
+    A hash repartition by day would put a whole day in one task (and a busy day
+    can be huge); range partitioning splits busy days over several tasks and
+    keeps the number of files close to the number of tasks plus days.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(day_col)] + ([F.col(time_col)] if time_col and time_col in df.columns else [])
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(day_col)
+
+
 def day_partitioned_copy(df: DataFrame, label: str, day_col: str = "day") -> DataFrame:
     spark = df.sparkSession
-    path = write_parquet(df.repartition(day_col), fresh_location(spark, label), partition_by=[day_col])
+    path = write_parquet(by_time_range(df, day_col), fresh_location(spark, label), partition_by=[day_col])
     return spark.read.parquet(path)
 
 
