@@ -48,3 +48,21 @@ def flag_in(df: DataFrame, col: Column, keys: DataFrame, key_col: str, flag: str
     """Add boolean ``flag``: whether ``col`` is among the distinct ``keys`` (a semi-join kept as a column)."""
     k = keys.select(F.col(key_col).alias("_fk")).distinct().withColumn(flag, F.lit(True))
     return df.join(k, col == F.col("_fk"), "left").drop("_fk").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def top_k_distinct(df: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order`` after dropping repeated copies of ``key`` (copies share their order values).
+
+    Instead of deduplicating the whole table (a full shuffle), take the first m
+    raw rows, which Spark computes map-side as a per-task top m, and deduplicate
+    those; m doubles only while copies leave fewer than k distinct rows and the
+    input is not exhausted. Every step handles at most m rows.
+    """
+    m = max(2 * k, 16)
+    while True:
+        head = df.orderBy(*order).limit(m)
+        rows = head.count()
+        distinct = head.dropDuplicates([key])
+        if rows < m or distinct.count() >= k:
+            return distinct.orderBy(*order).limit(k)
+        m *= 2

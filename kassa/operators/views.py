@@ -67,3 +67,39 @@ def check_unique_key(df: DataFrame, key: str) -> None:
     dup = df.groupBy(key).count().filter(F.col("count") > 1).limit(1).count()
     if dup:
         raise ValueError(f"{key} is not unique; a keyed refresh needs a unique key")
+
+
+def check_option_violations(rows: DataFrame, view_predicate) -> DataFrame:
+    """Rows a write through a view WITH CHECK OPTION must refuse: not visible in the view afterwards.
+
+    Unlike a CHECK rule, a predicate that is NULL fails here: the row would not
+    be visible.
+    """
+    return rows.filter(~F.coalesce(view_predicate, F.lit(False)))
+
+
+def update_through_view(base: DataFrame, view_predicate, assignments: dict, predicate=None, check: bool = True) -> DataFrame:
+    """UPDATE view SET ... WHERE predicate on a single-table view: changes only base rows the view shows.
+
+    With ``check`` the updated rows must still satisfy the view's predicate, or
+    the whole update is refused.
+    """
+    from kassa.operators.changes import update_where
+
+    target = view_predicate if predicate is None else (view_predicate & predicate)
+    flagged = base.withColumn("_hit", F.coalesce(target, F.lit(False)))
+    updated = update_where(flagged, assignments, F.col("_hit"))
+    if check:
+        bad = check_option_violations(updated.filter(F.col("_hit")), view_predicate).limit(1).count()
+        if bad:
+            raise ValueError("update refused: an updated row would leave the view")
+    return updated.drop("_hit")
+
+
+def insert_through_view(base: DataFrame, rows: DataFrame, view_predicate, defaults: dict | None = None, check: bool = True) -> DataFrame:
+    """INSERT INTO view: map view columns to the base table (others take defaults); refuse rows the view would hide."""
+    from kassa.operators.changes import insert_rows
+
+    if check and check_option_violations(rows, view_predicate).limit(1).count():
+        raise ValueError("insert refused: a new row would not be visible in the view")
+    return insert_rows(base, rows, defaults)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kassa.functions.fx import AS_OF, BANK_CURRENCIES, BASE_CURRENCY, as_of_literal, current_rates, with_rate
 from kassa.functions.money import MONEY_TYPE, SUM_TYPE, mean_rounded, money, money_sum, pct_change
 from kassa.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_day
-from kassa.operators.relational import distinct_ledger
+from kassa.operators.relational import distinct_ledger, top_k_distinct
 from kassa.plans.duck_sql import exact_avg, round_div
 from kassa.operators.sizing import broadcast_if_small
 from kassa.operators.windows import band_count, global_rank
@@ -397,16 +397,13 @@ SELECT * FROM r WHERE COALESCE(over_5m_kzt, FALSE) OR tx_count_hour > 10 OR seq_
 def largest_transactions_top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k distinct ledger rows with the largest KZT amount (ties: lower id first).
 
-    ``orderBy().limit(k)`` plans as TakeOrderedAndProject: each task keeps its own
-    top k and only k rows per task reach the final merge.
+    ``orderBy().limit(m)`` plans as TakeOrderedAndProject: each task keeps its own
+    top m and only m rows per task reach the final merge, so the ledger is never
+    shuffled; redelivered copies are dropped among those few rows.
     """
     t = Tables(spark, data_dir)
-    top = (
-        distinct_ledger(t.bank_transactions)
-        .filter(F.col("amount_kzt").isNotNull())
-        .orderBy(F.col("amount_kzt").desc(), F.col("transaction_id").asc())
-        .limit(k)
-    )
+    order = [F.col("amount_kzt").desc(), F.col("transaction_id").asc()]
+    top = top_k_distinct(t.bank_transactions.filter(F.col("amount_kzt").isNotNull()), "transaction_id", order, k)
     w = Window.orderBy(F.col("amount_kzt").desc(), F.col("transaction_id").asc())
     return top.withColumn("rank_no", F.row_number().over(w).cast("int"))
 

@@ -176,3 +176,8 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    """Same columns and types, no rows (no defaults or rules carried over)."""
+    return df.limit(0)
