@@ -33,3 +33,12 @@ def pct_change(new: Column, old: Column) -> Column:
 def mean_rounded(c: Column, digits: int = 2) -> Column:
     """round(mean of non-NULL values, digits), divided exactly in decimals; NULL when there are none."""
     return F.round(F.try_divide(F.sum(c).cast("decimal(28,4)"), F.count(c)), digits)
+
+
+def mean_double(c: Column) -> Column:
+    """Mean of non-NULL values as a double: the exact decimal sum converted once, divided by the count.
+
+    Deterministic whatever the partitioning (no floating-point accumulation);
+    NULL when there is no value.
+    """
+    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))

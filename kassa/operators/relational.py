@@ -66,3 +66,16 @@ def top_k_distinct(df: DataFrame, key: str, order: list[Column], k: int) -> Data
         if rows < m or distinct.count() >= k:
             return distinct.orderBy(*order).limit(k)
         m *= 2
+
+
+def cluster_for_fold(df: DataFrame, key: str, order: list[str], partitions: int) -> DataFrame:
+    """All rows of a key in one partition, sorted, for a per-partition fold (``mapInPandas``).
+
+    The exchange is on a derived column, not on ``key`` itself: when a child is
+    already hash-partitioned by ``key`` (after a join or a union of joins), Spark
+    may drop a repartition on ``key`` and keep the child's partitioning, which
+    adaptive execution can coalesce differently on each side of a union. A
+    shuffle on a fresh column is always executed, so co-location is guaranteed.
+    """
+    routed = df.withColumn("_fold_part", F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)))
+    return routed.repartition(partitions, "_fold_part").sortWithinPartitions(key, *order).drop("_fold_part")

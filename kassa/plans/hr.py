@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.functions.money import mean_double
 from kassa.functions.text import blank_if_null, full_name
 from kassa.operators.layout import sorted_copy, stored
 from kassa.operators.relational import greater_than_any
@@ -106,7 +107,7 @@ FROM projects
 def salary_rank_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary rank within the department (NULL salaries first, ties skip) beside mean booked hours."""
     t = Tables(spark, data_dir)
-    hours = t.assignments.groupBy("employee_id").agg(F.avg(F.col("hours_worked").cast("double")).alias("avg_hours"))
+    hours = t.assignments.groupBy("employee_id").agg(mean_double(F.col("hours_worked")).alias("avg_hours"))
     emp = t.employees.select("emp_id", full_name().alias("emp_name"), "dept_id", "salary")
     ranked = global_rank(emp, "salary", "dept_rank", descending=True, by=("dept_id",), nulls_first=True)
     return ranked.join(hours, F.col("emp_id") == F.col("employee_id"), "left").select(
@@ -118,7 +119,8 @@ SALARY_RANK_IN_DEPARTMENT_SQL = """
 SELECT e.emp_id, e.first_name || ' ' || e.last_name AS emp_name, e.dept_id, h.avg_hours,
   CAST(RANK() OVER (PARTITION BY e.dept_id ORDER BY e.salary DESC NULLS FIRST) AS INTEGER) AS dept_rank
 FROM employees e
-LEFT JOIN (SELECT employee_id, AVG(hours_worked) AS avg_hours FROM assignments GROUP BY employee_id) h
+LEFT JOIN (SELECT employee_id, CAST(SUM(hours_worked) AS DOUBLE) / NULLIF(COUNT(hours_worked), 0) AS avg_hours
+           FROM assignments GROUP BY employee_id) h
   ON h.employee_id = e.emp_id
 """
 
@@ -130,14 +132,14 @@ def top_earner_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     name = full_name()
     return t.employees.groupBy("dept_id").agg(
         F.count(F.lit(1)).alias("total_employees"),
-        F.avg("salary").cast("double").alias("avg_salary"),
+        mean_double(F.col("salary")).alias("avg_salary"),
         F.max_by(F.when(paid, name), F.when(paid, F.struct(F.col("salary"), -F.col("emp_id")))).alias("top_earner"),
         F.max(F.when(paid, name)).alias("literal_max_name"),
     )
 
 
 TOP_EARNER_PER_DEPARTMENT_SQL = """
-SELECT dept_id, COUNT(*) AS total_employees, AVG(salary) AS avg_salary,
+SELECT dept_id, COUNT(*) AS total_employees, CAST(SUM(salary) AS DOUBLE) / NULLIF(COUNT(salary), 0) AS avg_salary,
   arg_max(first_name || ' ' || last_name, (salary, -emp_id)) FILTER (WHERE salary IS NOT NULL) AS top_earner,
   MAX(first_name || ' ' || last_name COLLATE "binary") FILTER (WHERE salary IS NOT NULL) AS literal_max_name
 FROM employees GROUP BY dept_id
@@ -147,7 +149,7 @@ FROM employees GROUP BY dept_id
 def dept_avg_salary_over_50000(spark: SparkSession, data_dir: str, threshold: int = 50000) -> DataFrame:
     t = Tables(spark, data_dir)
     per_dept = t.employees.groupBy("dept_id").agg(
-        F.count(F.lit(1)).alias("employee_count"), F.avg("salary").cast("double").alias("avg_salary")
+        F.count(F.lit(1)).alias("employee_count"), mean_double(F.col("salary")).alias("avg_salary")
     )
     d = small_departments(t, "dept_id", "dept_name")
     return (
@@ -158,9 +160,10 @@ def dept_avg_salary_over_50000(spark: SparkSession, data_dir: str, threshold: in
 
 
 DEPT_AVG_SALARY_OVER_50000_SQL = """
-SELECT d.dept_id, d.dept_name, COUNT(*) AS employee_count, AVG(e.salary) AS avg_salary
+SELECT d.dept_id, d.dept_name, COUNT(*) AS employee_count,
+  CAST(SUM(e.salary) AS DOUBLE) / NULLIF(COUNT(e.salary), 0) AS avg_salary
 FROM departments d JOIN employees e ON e.dept_id = d.dept_id
-GROUP BY d.dept_id, d.dept_name HAVING AVG(e.salary) > 50000
+GROUP BY d.dept_id, d.dept_name HAVING CAST(SUM(e.salary) AS DOUBLE) / NULLIF(COUNT(e.salary), 0) > 50000
 """
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.functions.money import mean_double
 from kassa.functions.text import full_name
 from kassa.operators.views import MaterializedView
 from kassa.plans.duck_sql import exact_avg, round_div
@@ -42,7 +43,7 @@ def report_dept_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     per_dept = t.employees.groupBy("dept_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("salary").cast("double").alias("a"),
+        mean_double(F.col("salary")).alias("a"),
         F.max("salary").alias("mx"),
         F.min("salary").alias("mn"),
     )
@@ -59,7 +60,8 @@ def report_dept_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPORT_DEPT_STATISTICS_SQL = """
-SELECT d.dept_id, d.dept_name, COUNT(e.emp_id) AS employee_count, COALESCE(AVG(e.salary), 0) AS avg_salary,
+SELECT d.dept_id, d.dept_name, COUNT(e.emp_id) AS employee_count,
+  COALESCE(CAST(SUM(e.salary) AS DOUBLE) / NULLIF(COUNT(e.salary), 0), 0) AS avg_salary,
   CAST(COALESCE(MAX(e.salary), 0) AS DECIMAL(10,2)) AS max_salary,
   CAST(COALESCE(MIN(e.salary), 0) AS DECIMAL(10,2)) AS min_salary
 FROM departments d LEFT JOIN employees e ON e.dept_id = d.dept_id GROUP BY d.dept_id, d.dept_name

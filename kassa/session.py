@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of this session (from ``spark.checkpoint.dir``)."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; kassa writes its outputs and lineage cuts under it"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; kassa writes its outputs and lineage cuts under it")
+        sc.setCheckpointDir(configured)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -31,9 +31,9 @@ def norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return ("num", format(v.normalize(), "f") if v == v.to_integral() or True else str(v))
+        return ("num", format(v.normalize(), "f"))
     if isinstance(v, float):
-        return ("num", format(decimal.Decimal(repr(round(v, 6))).normalize(), "f"))
+        return ("float", repr(v))
     if isinstance(v, int):
         return ("num", str(v))
     if isinstance(v, dt.datetime):
