@@ -79,3 +79,24 @@ def cluster_for_fold(df: DataFrame, key: str, order: list[str], partitions: int)
     """
     routed = df.withColumn("_fold_part", F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)))
     return routed.repartition(partitions, "_fold_part").sortWithinPartitions(key, *order).drop("_fold_part")
+
+
+def join_natural(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """NATURAL JOIN: equality on every column name the two sides share, one copy of each shared column."""
+    shared = [c for c in left.columns if c in set(right.columns)]
+    if not shared:
+        raise ValueError("no shared column names; a natural join would be a cross product")
+    return left.join(right, shared, how)
+
+
+def scalar_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, value: str, out: str) -> DataFrame:
+    """A scalar subquery per row: ``out`` is right.value for the matching key, NULL for no match.
+
+    Like SQL, more than one matching row is an error; it is detected with one
+    aggregate over the right side before the left join.
+    """
+    counts = right.groupBy(right_key).count().filter(F.col("count") > 1)
+    if counts.limit(1).count():
+        raise ValueError(f"{right_key} matches more than one row; a scalar lookup needs a unique key")
+    r = right.select(F.col(right_key).alias("_lk"), F.col(value).alias(out))
+    return left.join(r, F.col(left_key) == F.col("_lk"), "left").drop("_lk")

@@ -22,7 +22,7 @@ from kassa.operators.sizing import broadcast_if_small
 from kassa.operators.windows import band_count, global_rank
 from kassa.sources.tables import Tables
 
-DIMENSION_BROADCAST_ROWS = 2_000_000
+DIMENSION_BROADCAST_ROWS = 500_000
 
 # --------------------------------------------------------------------------- daily report
 

@@ -113,3 +113,16 @@ def test_band_count_equals_brute_force(spark):
             1 for _, k2, t2 in rows if k2 == k and t2 is not None and abs((t2 - ts).total_seconds()) <= 3600
         )
         assert got[i] == want
+
+
+def test_natural_join_and_scalar_lookup(spark):
+    from kassa.operators.relational import join_natural, scalar_lookup
+
+    emp = spark.createDataFrame([(1, 10, "a"), (2, 20, "b"), (3, None, "c")], "emp_id int, dept_id int, name string")
+    dept = spark.createDataFrame([(10, "Almaty"), (20, "Astana")], "dept_id int, location string")
+    assert sorted(r.emp_id for r in join_natural(emp, dept).collect()) == [1, 2]
+    got = {r.emp_id: r.loc for r in scalar_lookup(emp, dept, "dept_id", "dept_id", "location", "loc").collect()}
+    assert got == {1: "Almaty", 2: "Astana", 3: None}
+    dup = dept.unionByName(spark.createDataFrame([(10, "Shymkent")], "dept_id int, location string"))
+    with pytest.raises(ValueError):
+        scalar_lookup(emp, dup, "dept_id", "dept_id", "location", "loc")
