@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session (from ``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder of this session.
+
+    It is ``spark.checkpoint.dir`` when the session names one; otherwise a
+    folder under the session's warehouse directory, which a cluster keeps on
+    shared storage.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
-            raise RuntimeError("spark.checkpoint.dir is not set; kassa writes its outputs and lineage cuts under it")
+            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_kassa_checkpoints"
         sc.setCheckpointDir(configured)
         root = sc.getCheckpointDir()
     return root.rstrip("/")
