@@ -75,10 +75,11 @@ def cluster_for_fold(df: DataFrame, key: str, order: list[str], partitions: int)
     already hash-partitioned by ``key`` (after a join or a union of joins), Spark
     may drop a repartition on ``key`` and keep the child's partitioning, which
     adaptive execution can coalesce differently on each side of a union. A
-    shuffle on a fresh column is always executed, so co-location is guaranteed.
+    shuffle on a fresh column is always executed, so co-location is guaranteed;
+    adaptive execution may still merge small partitions, which keeps keys whole.
     """
     routed = df.withColumn("_fold_part", F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)))
-    return routed.repartition(partitions, "_fold_part").sortWithinPartitions(key, *order).drop("_fold_part")
+    return routed.repartition("_fold_part").sortWithinPartitions(key, *order).drop("_fold_part")
 
 
 def join_natural(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
