@@ -13,8 +13,3 @@ MICROS_PER_MINUTE = 60_000_000
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, computed from epoch micros (NULL stays NULL)."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
-def utc_ts(text: str) -> Column:
-    """A timestamp literal written in UTC, e.g. ``utc_ts('2026-01-01 00:00:00')``."""
-    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), "UTC").cast("timestamp")

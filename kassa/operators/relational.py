@@ -17,13 +17,6 @@ def distinct_ledger(tx: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     return df.dropDuplicates(["transaction_id"])
 
 
-def reconcile(left: DataFrame, right: DataFrame, key_left: str, key_right: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of each side whose key finds no partner on the other side (NULL keys never match)."""
-    lonely_left = left.join(right.select(F.col(key_right).alias("_k")), F.col(key_left) == F.col("_k"), "left_anti")
-    lonely_right = right.join(left.select(F.col(key_left).alias("_k")), F.col(key_right) == F.col("_k"), "left_anti")
-    return lonely_left, lonely_right
-
-
 def greater_than_any(df: DataFrame, value: str, reference: DataFrame, ref_value: str) -> DataFrame:
     """``value > ANY (SELECT ref_value ...)``: true when above the smallest non-NULL reference value.
 

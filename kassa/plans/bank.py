@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.fx import AS_OF, BANK_CURRENCIES, BASE_CURRENCY, as_of_literal, current_rates, with_rate
+from kassa.functions.fx import AS_OF, BANK_CURRENCIES, BASE_CURRENCY, current_rates, with_rate
 from kassa.functions.money import MONEY_TYPE, SUM_TYPE, mean_rounded, money, money_sum, pct_change
 from kassa.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_day
 from kassa.operators.relational import distinct_ledger, top_k_distinct

@@ -42,12 +42,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """UTC day boundaries and ANSI arithmetic, which every job assumes."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.ansi.enabled", "true")
-
-
 @contextmanager
 def scoped_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply session settings for the actions run inside the block, then restore the previous values."""
