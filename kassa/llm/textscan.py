@@ -56,13 +56,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the index of its first word (n + 1 values)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the index of its first word (n + 1 values).
+
+    ``between`` says of each byte value whether it separates words.
+    """
     inside = np.zeros(len(data) + 2, np.bool_)
-    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     change = inside[1:] != inside[:-1]
-    edges = offsets[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
     # A text may end in a word and the next begin with one: cut there.
     glued = np.unique(edges[inside[edges] & inside[edges + 1]])
     marks = np.flatnonzero(change)
