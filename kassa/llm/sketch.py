@@ -1,7 +1,7 @@
-"""A count-min sketch of everything a table's tasks see, merged from one sketch per partition.
+"""Count-min sketches of everything a table's tasks see, merged from one sketch per partition.
 
-Estimates are never too low, so what it calls unique is unique. Its size is fixed: beyond some
-hundred million distinct values more and more of them look repeated, which costs the exact
+Estimates are never too low, so what a sketch calls unique is unique. Its size is fixed: beyond
+some hundred million distinct values more and more of them look repeated, which costs the exact
 step behind it time but loses nothing.
 """
 
@@ -16,56 +16,88 @@ from pyspark.sql import DataFrame
 
 from kassa.llm.textscan import mix64
 
-DEPTH, WIDTH_BITS = 2, 25
 PART = 1 << 20
 
 
 class CountMin:
-    """Counters of one byte that stop at 255."""
+    """Rows of counters of one byte, which stop at 255."""
 
-    def __init__(self, depth: int = DEPTH, width_bits: int = WIDTH_BITS):
+    per_byte = 1
+
+    def __init__(self, depth: int = 2, width_bits: int = 25):
         self.depth, self.width_bits = depth, width_bits
-        self.counts = np.zeros(depth << width_bits, np.uint8)
+        self.counts = np.zeros((depth << width_bits) // self.per_byte, np.uint8)
 
     def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
         return (mix64(hashes + np.uint64(row + 1)) >> np.uint64(64 - self.width_bits)).astype(np.int64) + (row << self.width_bits)
 
+    @staticmethod
+    def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(b > 255 - a, 255, a + b).astype(np.uint8)
+
+    def _pack(self, cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return cells, np.minimum(n, 255).astype(np.uint8)
+
+    def _read(self, cells: np.ndarray) -> np.ndarray:
+        return self.counts[cells]
+
     def add(self, hashes: np.ndarray) -> None:
-        for row in range(self.depth):
-            cells, n = np.unique(self._cells(hashes, row), return_counts=True)
-            self.counts[cells] = np.minimum(self.counts[cells] + n, 255)
+        if len(hashes):
+            for row in range(self.depth):
+                at, more = self._pack(*np.unique(self._cells(hashes, row), return_counts=True))
+                self.counts[at] = self.merge(self.counts[at], more)
 
     def estimate(self, hashes: np.ndarray) -> np.ndarray:
-        out = self.counts[self._cells(hashes, 0)]
+        out = self._read(self._cells(hashes, 0))
         for row in range(1, self.depth):
-            out = np.minimum(out, self.counts[self._cells(hashes, row)])
+            out = np.minimum(out, self._read(self._cells(hashes, row)))
         return out
 
 
-def merged_sketch(rows: DataFrame, values: Callable[[pa.RecordBatch], Iterator[np.ndarray]], depth: int = DEPTH, width_bits: int = WIDTH_BITS) -> CountMin:
+class SeenTwice(CountMin):
+    """Counters that stop at 2, four in a byte: one bit for seen, one for seen again."""
+
+    per_byte = 4
+
+    def __init__(self, depth: int = 2, width_bits: int = 27):
+        super().__init__(depth, width_bits)
+
+    @staticmethod
+    def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return a | b | ((a & b & 0x55) << 1)
+
+    def _pack(self, cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at, first = np.unique(cells >> 2, return_index=True)
+        bits = np.where(n > 1, 3, 1).astype(np.uint8) << (2 * (cells & 3)).astype(np.uint8)
+        return at, np.bitwise_or.reduceat(bits, first)
+
+    def _read(self, cells: np.ndarray) -> np.ndarray:
+        bits = self.counts[cells >> 2] >> (2 * (cells & 3)).astype(np.uint8)
+        return (bits & 1) + ((bits >> 1) & 1)
+
+
+def merged_sketch(rows: DataFrame, values: Callable[[pa.RecordBatch], Iterator[np.ndarray]], make: Callable[[], CountMin] = SeenTwice) -> CountMin:
     """Count the 64-bit values that ``values`` draws from each batch of ``rows``, over the whole table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = CountMin(depth, width_bits)
+        own = make()
         for batch in batches:
             for hashes in values(batch):
                 own.add(hashes)
         yield from _parts(range(0, len(own.counts), PART), lambda at: own.counts[at : at + PART])
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, body in zip(batch["at"].to_pylist(), batch["body"].to_pylist()):
                 more = np.frombuffer(zstandard.decompress(body), np.uint8)
-                if at in total:
-                    total[at] = np.where(more > 255 - total[at], 255, total[at] + more).astype(np.uint8)
-                else:
-                    total[at] = more
+                total[at] = combine(total[at], more) if at in total else more
         yield from _parts(total, total.get)
 
-    out = CountMin(depth, width_bits)
-    n = min(depth << width_bits >> 20, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) or 1
-    for row in rows.mapInArrow(count, "at bigint, body binary").repartition(n, "at").mapInArrow(merge, "at bigint, body binary").toLocalIterator():
+    out = make()
+    combine = out.merge
+    n = min(-(-len(out.counts) // PART), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    for row in rows.mapInArrow(count, "at bigint, body binary").repartition(n, "at").mapInArrow(add_up, "at bigint, body binary").toLocalIterator():
         part = np.frombuffer(zstandard.decompress(row.body), np.uint8)
         out.counts[row.at : row.at + len(part)] = part
     return out

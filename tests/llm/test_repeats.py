@@ -4,9 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kassa.llm.passage_dedup import documents_without_repeats, remove_repeated_passages
-from kassa.llm.sketch import CountMin, merged_sketch
+from kassa.llm.sketch import CountMin, SeenTwice, merged_sketch
+from kassa.llm.span_dedup import documents_without_spans, remove_repeated_spans, repeated_suffixes
 
 
 def brute(texts, width):
@@ -20,13 +23,15 @@ def brute(texts, width):
         yield [u for u, g in zip(t, gone) if not g], sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
 
 
-def test_sketch_never_underestimates(spark):
-    rows = spark.range(5000)
-    sketch = merged_sketch(rows, lambda batch: [batch["id"].to_numpy().astype(np.uint64) % np.uint64(1500)], 2, 11)
-    assert (sketch.estimate(np.arange(1500, dtype=np.uint64)) >= 3).all()
-    wide = CountMin(2, 20)
-    wide.add(np.arange(100, dtype=np.uint64))
-    assert (wide.estimate(np.arange(100, 1100, dtype=np.uint64)) == 0).mean() > 0.99
+def test_sketches_never_underestimate(spark):
+    ids = np.arange(1500, dtype=np.uint64)
+    for make, least in ((lambda: CountMin(2, 11), 3), (lambda: SeenTwice(2, 11), 2), (lambda: SeenTwice(1, 9), 2)):
+        sketch = merged_sketch(spark.range(5000), lambda batch: [batch["id"].to_numpy().astype(np.uint64) % np.uint64(1500)], make)
+        assert (sketch.estimate(ids) >= least).all()
+    for wide in (CountMin(2, 20), SeenTwice(2, 20)):
+        wide.add(np.repeat(ids[:100], 1))
+        wide.add(ids[:50])
+        assert (wide.estimate(ids[:50]) == 2).all() and (wide.estimate(ids[50:100]) == 1).mean() > 0.95 and (wide.estimate(ids[100:]) == 0).mean() > 0.99
 
 
 def test_repeated_passages_match_brute_force(spark, odd):
@@ -47,3 +52,40 @@ def test_short_windows_and_odd_rows(spark):
         want = Counter((r[0], " ".join(kept)) for r, (kept, _) in zip(rows, brute([(r[1] or "").split() for r in rows], width)))
         assert Counter((r.name, r.text) for r in remove_repeated_passages(df, width).collect()) == want
     assert remove_repeated_passages(df.limit(0)).count() == 0
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.binary(min_size=1, max_size=120).map(lambda b: bytes(c % 3 for c in b)), st.integers(1, 40))
+def test_suffix_ranks_find_equal_strings(data, width):
+    starts = np.arange(max(0, len(data) - width + 1))
+    seen = Counter(data[i : i + width] for i in starts)
+    assert repeated_suffixes(np.frombuffer(data, np.uint8), starts, width).tolist() == [seen[data[i : i + width]] > 1 for i in starts]
+
+
+def test_repeated_spans_match_brute_force(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").collect()
+    texts = [(d.text or "").encode() for d in docs]
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    got = {r.doc_id: r for r in documents_without_spans(spark, odd).collect()}
+    assert len(got) == len(docs)
+    for d, t in zip(docs, texts):
+        gone = np.zeros(len(t) + 1, int)
+        for i in range(len(t) - 199):
+            if seen[t[i : i + 200]] > 1:
+                gone[i] += 1
+                gone[i + 200] -= 1
+        gone = np.cumsum(gone[:-1]) > 0
+        kept = bytes(np.frombuffer(t, np.uint8)[~gone])
+        runs = int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if t else 0
+        assert tuple(got[d.doc_id])[1:] == (len(t), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
+
+
+def test_short_strings_and_odd_rows(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("abé") for _ in range(rng.randrange(12))) for _ in range(60)] + [None, "", "aa" * 40]
+    rows = [(k % 50 or None, t, k) for k, t in enumerate(texts)] + [(7, "xyzqwe", 1), (7, "xyzqwe", 1)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, key int").repartition(5)
+    for width in (1, 5, 9):
+        want = Counter((r[0], bytes(kept), n) for r, (kept, n) in zip(rows, brute([(r[1] or "").encode() for r in rows], width)))
+        assert Counter((r.name, bytes(r.kept), r.n_spans) for r in remove_repeated_spans(df, width).collect()) == want
+    assert remove_repeated_spans(df.limit(0)).count() == 0
