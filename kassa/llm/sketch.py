@@ -28,6 +28,12 @@ class CountMin:
         self.depth, self.width_bits = depth, width_bits
         self.counts = np.zeros((depth << width_bits) // self.per_byte, np.uint8)
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"counts": zstandard.compress(self.counts.tobytes(), 1)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state, counts=np.frombuffer(zstandard.decompress(state["counts"]), np.uint8))
+
     def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
         return (mix64(hashes + np.uint64(row + 1)) >> np.uint64(64 - self.width_bits)).astype(np.int64) + (row << self.width_bits)
 
