@@ -25,9 +25,22 @@ def money_sum(c: Column) -> Column:
     return F.sum(c).cast(SUM_TYPE)
 
 
+def percent(part: Column, whole: Column) -> Column:
+    """round(part / whole * 100, 2) of the exact quotient; NULL when whole is NULL or 0.
+
+    Division keeps a limited number of digits, so a quotient just below a tie can be
+    rounded up to it and then once more. Multiplying back shows that and takes it down.
+    """
+    exact = part * F.lit(100)
+    rounded = F.round(F.try_divide(exact, F.nullif(whole, F.lit(0))), 2).cast(SUM_TYPE)
+    half, cent = F.lit("0.005").cast("decimal(4,3)"), F.lit("0.01").cast("decimal(3,2)")
+    above = (F.abs(rounded) - half) * F.abs(whole) > F.abs(exact)
+    return F.when(above & (rounded > 0), rounded - cent).when(above & (rounded < 0), rounded + cent).otherwise(rounded).cast(SUM_TYPE)
+
+
 def pct_change(new: Column, old: Column) -> Column:
     """round((new - old) / old * 100, 2); NULL when old is NULL or 0."""
-    return F.round(F.try_divide((new - old) * F.lit(100), F.nullif(old, F.lit(0))), 2).cast(SUM_TYPE)
+    return percent(new - old, old)
 
 
 def mean_rounded(c: Column, digits: int = 2) -> Column:

@@ -1,57 +1,42 @@
 """Window operators that stay distributed when a key or the whole table is large.
 
-``global_rank``: SQL ``rank()`` over the whole table. A window without PARTITION BY
-runs in a single task; instead the rows are range-partitioned on the sort key (equal
-keys land in the same partition), materialized, ranked locally, and shifted by the
-row counts of the partitions before them. Only one count per partition crosses
-tasks.
-
-``band_count``: for each row, the number of rows with the same key whose time lies
-within ``[t - width, t + width]``. A window partitioned by the key alone would send
-a hot key (one sender with a third of the ledger) to one task; here the partition
-is (key, time bucket) and rows near a bucket edge are copied into the neighbouring
-bucket as halo rows, so every frame is complete and no task holds more than a
-bucket of one key.
+``global_rank``: SQL ``rank()`` over the whole table, or within large groups. Rows are first
+reduced to one per distinct value with its count, so ties cost nothing; the values are
+range-partitioned, added up in each partition, and shifted by what the partitions before hold.
+
+``running_sum``: the same scheme over the rows themselves.
+
+``band_count``: for each row, the number of rows with the same key whose time lies within
+``[t - width, t + width]``. Rows of one key and moment count as one with a weight. The
+window is (key, time bucket), and moments near a bucket's edge are copied into the next bucket,
+so every frame is complete and no task holds more than a bucket of one key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from kassa.operators.sizing import broadcast_if_small
 from kassa.session import cut_lineage
 
-NULL_KEY_SPREAD = 1024
-
-
-def _local_ranks(order_col: str, by: list[str]) -> callable:
-    def rank_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pos = rank = 0
-        prev_group = prev_value = None
-        have_prev = prev_null = False
-        for pdf in batches:
-            out = []
-            cols = [[None if pd.isna(x) else x for x in pdf[c].tolist()] for c in by]
-            groups = list(zip(*cols)) if by else [()] * len(pdf)
-            for g, v in zip(groups, pdf[order_col].tolist()):
-                is_null = v is None or (isinstance(v, float) and pd.isna(v))
-                if not have_prev or g != prev_group:
-                    pos = 0
-                    have_prev = False
-                pos += 1
-                same = have_prev and ((is_null and prev_null) or (not is_null and not prev_null and v == prev_value))
-                if not same:
-                    rank = pos
-                prev_group, prev_value, prev_null, have_prev = g, v, is_null, True
-                out.append(rank)
-            yield pdf.assign(_lrank=pd.Series(out, dtype="int64", index=pdf.index))
-
-    return rank_batches
+
+def _ranged(df: DataFrame, sort_keys: list[Column], partitions: int | None) -> DataFrame:
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id()))
+
+
+def _summed(ranged: DataFrame, by: list[str], order: Column, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` up to and with each row of its group, over range partitions."""
+    inside = Window.partitionBy("_pid", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_pid", *by).agg(F.sum(value).alias("_part"))
+    offsets = totals.select(F.col("_pid").alias("_p"), *[F.col(b).alias(f"_by_{b}") for b in by], F.sum("_part").over(before).alias("_offset"))
+    same = reduce(lambda x, b: x & F.col(b).eqNullSafe(F.col(f"_by_{b}")), by, F.col("_pid") == F.col("_p"))
+    summed = ranged.withColumn("_inside", F.sum(value).over(inside)).join(offsets, same)
+    total = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_inside"), F.lit(0))
+    return summed.withColumn(out, total).drop("_p", "_offset", "_inside", *[f"_by_{b}" for b in by])
 
 
 def global_rank(
@@ -65,95 +50,36 @@ def global_rank(
 ) -> DataFrame:
     """Add ``out`` = rank() ordered by ``order_col``, over all rows or within groups ``by``.
 
-    Ties share a rank and the next rank skips. Rows are range-partitioned on
-    (``by``, order), so a large group is split over several tasks; each row's rank
-    is its rank inside its partition plus the number of rows of its group in the
-    partitions before it.
+    Ties share a rank and the next rank skips.
     """
-    spark = df.sparkSession
-    by = list(by)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    c = F.col(order_col)
+    keys = [*by, order_col]
+    names = [f"_g{k}" for k in range(len(by))]
+    counts = df.groupBy(*[F.col(b).alias(n) for b, n in zip(keys, [*names, "_v"])]).agg(F.count(F.lit(1)).alias("_n"))
+    c = F.col("_v")
     if descending:
-        key = c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
+        order = c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
     else:
-        key = c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
-    sort_keys = [F.col(b).asc_nulls_first() for b in by] + [key]
-    ranged = cut_lineage(df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id()))
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy("_pid", *by).count().select(
-        "_pid", *by, F.coalesce(F.sum("count").over(before), F.lit(0)).cast("long").alias("_offset")
-    )
-    if not by:
-        offsets = F.broadcast(offsets)
-    else:
-        offsets = broadcast_if_small(offsets, 1_000_000)
-    local_schema = StructType(ranged.schema.fields + [StructField("_lrank", LongType(), False)])
-    local = ranged.sortWithinPartitions(*sort_keys).mapInPandas(_local_ranks(order_col, by), local_schema)
-    cond = [local["_pid"] == offsets["_pid"]] + [local[b].eqNullSafe(offsets[b]) for b in by]
-    joined = local.join(offsets, cond).select(local["*"], offsets["_offset"])
-    return joined.withColumn(out, (F.col("_offset") + F.col("_lrank")).cast("int")).drop("_pid", "_offset", "_lrank")
+        order = c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
+    ranged = _ranged(counts, [*[F.col(n).asc_nulls_first() for n in names], order], partitions)
+    ranks = _summed(ranged, names, order, "_n", "_upto").select(*names, "_v", (F.col("_upto") - F.col("_n") + 1).cast("int").alias("_rank"))
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, [*names, "_v"])])
+    return df.join(ranks, same).withColumn(out, F.col("_rank")).drop(*names, "_v", "_rank")
 
 
-def band_count(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    width_us: int,
-    out: str,
-    bucket_us: int | None = None,
-    id_col: str | None = None,
-) -> DataFrame:
+def band_count(df: DataFrame, key: str, ts: str, width_us: int, out: str, bucket_us: int | None = None) -> DataFrame:
     """Add ``out``: rows sharing ``key`` with time in ``[ts - width, ts + width]``, this row included.
 
-    A row whose key or time is NULL gets 0 and counts for nobody; such rows are
-    spread over many partitions by ``id_col`` instead of piling into one.
+    A row whose key or time is NULL gets 0 and counts for nobody.
     """
-    bucket = bucket_us or 4 * width_us
-    tsu = F.unix_micros(F.col(ts))
-    home = F.floor(tsu / F.lit(bucket))
-    valid = F.col(key).isNotNull() & F.col(ts).isNotNull()
-    spread_on = F.col(id_col) if id_col else F.monotonically_increasing_id()
-    parked = -1 - F.pmod(F.xxhash64(spread_on), F.lit(NULL_KEY_SPREAD))
-    targets = F.when(
-        valid,
-        F.filter(
-            F.array(
-                F.struct(home.alias("b"), F.lit(True).alias("h")),
-                F.struct((home - 1).alias("b"), (tsu - home * bucket < width_us).alias("h2")).cast(
-                    "struct<b:bigint,h:boolean>"
-                ),
-                F.struct((home + 1).alias("b"), ((home + 1) * bucket - tsu <= width_us).alias("h2")).cast(
-                    "struct<b:bigint,h:boolean>"
-                ),
-            ),
-            lambda s: s["h"],
-        ),
-    ).otherwise(F.array(F.struct(parked.cast("bigint").alias("b"), F.lit(True).alias("h"))))
-    exploded = df.select("*", F.posexplode(targets).alias("_pos", "_t"))
-    exploded = exploded.withColumn("_b", F.col("_t.b")).withColumn("_tsu", tsu).drop("_t")
-    w = Window.partitionBy(key, "_b").orderBy("_tsu").rangeBetween(-width_us, width_us)
-    counted = exploded.withColumn(out, F.when(valid, F.count(F.lit(1)).over(w)).otherwise(F.lit(0)).cast("long"))
-    return counted.filter(F.col("_pos") == 0).drop("_pos", "_b", "_tsu")
-
-
-def _local_cumsum(value_col: str, by: list[str]) -> callable:
-    def cumsum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_group = None
-        total = None
-        for pdf in batches:
-            out = []
-            cols = [[None if pd.isna(x) else x for x in pdf[c].tolist()] for c in by]
-            for g, v in zip(zip(*cols), pdf[value_col].tolist()):
-                if total is None or g != prev_group:
-                    total = 0
-                if v is not None and not (isinstance(v, float) and pd.isna(v)):
-                    total = total + v
-                prev_group = g
-                out.append(total)
-            yield pdf.assign(_lsum=pd.Series(out, dtype="object", index=pdf.index))
-
-    return cumsum_batches
+    bucket = F.lit(bucket_us or 4 * width_us)
+    moments = df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).groupBy(F.col(key).alias("_k"), F.unix_micros(ts).alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    t = F.col("_t")
+    home = F.floor(t / bucket)
+    spread = moments.withColumn("_home", home).withColumn("_b", F.explode(F.sequence(F.floor((t - width_us) / bucket), F.floor((t + width_us) / bucket))))
+    near = Window.partitionBy("_k", "_b").orderBy("_t").rangeBetween(-width_us, width_us)
+    counted = spread.withColumn("_count", F.sum("_n").over(near)).filter("_b = _home").select("_k", "_t", "_count")
+    joined = df.join(counted, (F.col(key) == F.col("_k")) & (F.unix_micros(ts) == F.col("_t")), "left")
+    return joined.withColumn(out, F.coalesce("_count", F.lit(0)).cast("long")).drop("_k", "_t", "_count")
 
 
 def running_sum(
@@ -166,23 +92,8 @@ def running_sum(
 ) -> DataFrame:
     """Add ``out`` = sum of ``value_col`` over rows of the same ``by`` group up to this one in ``order_col``.
 
-    ``order_col`` must be unique within a group. Rows are range-partitioned on
-    (by, order), so one busy group is spread over several tasks; each task sums
-    locally and adds the totals of its group in the partitions before it.
+    ``order_col`` must be unique within a group. A busy group is spread over several tasks.
     """
-    spark = df.sparkSession
-    by = list(by)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_keys = [F.col(b).asc_nulls_first() for b in by] + [F.col(order_col).asc_nulls_first()]
-    ranged = cut_lineage(df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id()))
-    value_type = df.schema[value_col].dataType
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy("_pid", *by).agg(F.sum(value_col).alias("_s")).select(
-        "_pid", *by, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset")
-    )
-    offsets = broadcast_if_small(offsets, 1_000_000)
-    local_schema = StructType(ranged.schema.fields + [StructField("_lsum", value_type, True)])
-    local = ranged.sortWithinPartitions(*sort_keys).mapInPandas(_local_cumsum(value_col, by), local_schema)
-    cond = [local["_pid"] == offsets["_pid"]] + [local[b].eqNullSafe(offsets[b]) for b in by]
-    joined = local.join(offsets, cond).select(local["*"], offsets["_offset"])
-    return joined.withColumn(out, (F.col("_offset") + F.col("_lsum")).cast(value_type)).drop("_pid", "_offset", "_lsum")
+    order = F.col(order_col).asc_nulls_first()
+    ranged = _ranged(df, [*[F.col(b).asc_nulls_first() for b in by], order], partitions)
+    return _summed(ranged, list(by), order, value_col, out).withColumn(out, F.col(out).cast(df.schema[value_col].dataType)).drop("_pid")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.fx import AS_OF, BANK_CURRENCIES, BASE_CURRENCY, current_rates, with_rate
-from kassa.functions.money import MONEY_TYPE, SUM_TYPE, mean_rounded, money, money_sum, pct_change
+from kassa.functions.money import MONEY_TYPE, SUM_TYPE, mean_rounded, money, money_sum, pct_change, percent
 from kassa.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_day
 from kassa.operators.relational import distinct_ledger, top_k_distinct
 from kassa.plans.duck_sql import exact_avg, round_div
@@ -210,9 +210,7 @@ def balance_summary(customers: DataFrame, accounts: DataFrame, rates: DataFrame)
         money(F.col("_exact")).alias("balance_kzt"),
         F.round(F.col("_total"), 2).cast(SUM_TYPE).alias("total_balance_kzt"),
         "daily_limit_kzt",
-        F.round(F.try_divide(F.col("_total") * 100, F.nullif(F.col("daily_limit_kzt"), F.lit(0))), 2)
-        .cast(SUM_TYPE)
-        .alias("utilization_pct"),
+        percent(F.col("_total"), F.col("daily_limit_kzt")).alias("utilization_pct"),
         "balance_rank",
         "rate_missing",
     )
@@ -353,8 +351,8 @@ def burst_counts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     rows = distinct_ledger(ledger, SUSPICIOUS_COLUMNS).join(
         owners, F.col("from_account_id") == F.col("_acc"), "left"
     )
-    rows = band_count(rows, "_cust", "created_at", MICROS_PER_HOUR, "tx_count_hour", id_col="transaction_id")
-    rows = band_count(rows, "from_account_id", "created_at", MICROS_PER_MINUTE, "seq_count", id_col="transaction_id")
+    rows = band_count(rows, "_cust", "created_at", MICROS_PER_HOUR, "tx_count_hour")
+    rows = band_count(rows, "from_account_id", "created_at", MICROS_PER_MINUTE, "seq_count")
     return rows.withColumn("over_5m_kzt", F.col("amount_kzt") > F.lit(LARGE_KZT)).select(
         *SUSPICIOUS_COLUMNS, "over_5m_kzt", "tx_count_hour", "seq_count"
     )

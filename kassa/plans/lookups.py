@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from kassa.functions.fx import AS_OF
 from kassa.functions.money import SUM_TYPE
 from kassa.functions.timeutil import utc_day
-from kassa.operators.layout import bucketed_table, day_partitioned_copy, sorted_copy, stored
-from kassa.session import scoped_conf
+from kassa.operators.layout import bucketed_table, day_partitioned_copy, sorted_copy
 from kassa.operators.relational import distinct_ledger
 from kassa.sources.tables import LEDGER_COLUMNS, Tables
 
 DEFAULT_ACCOUNT_NUMBERS = ("KZ37101C00000000001",)
 STATUS_BUCKETS = 8
-BUCKETED_SCAN_RULE = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
 
 
 def account_lookup_by_number(
@@ -99,14 +97,11 @@ def status_lookup(table: DataFrame, status: str) -> DataFrame:
 def transactions_by_status(spark: SparkSession, data_dir: str, status: str = "pending") -> DataFrame:
     """Distinct ledger rows in ``status``, from a copy of the ledger bucketed by status.
 
-    Spark's automatic bucketed-scan rule turns bucketing off for a plain filter,
-    which would read every bucket; the lookup runs with that rule off so only
-    the status's bucket is read, and its answer is stored and returned.
+    Only the files of the status's bucket are read, split over as many tasks as their size asks for.
     """
     t = Tables(spark, data_dir)
     table = bucketed_table(distinct_ledger(t.bank_transactions), "ledger_by_status", "status", STATUS_BUCKETS)
-    with scoped_conf(spark, {BUCKETED_SCAN_RULE: "false"}):
-        return stored(status_lookup(table, status), "ledger-status-lookup")
+    return status_lookup(table, status)
 
 
 TRANSACTIONS_BY_STATUS_SQL = "SELECT DISTINCT * FROM bank_transactions WHERE status = 'pending'"

@@ -107,7 +107,7 @@ def test_band_count_equals_brute_force(spark):
     rows = [(i, random.choice([1, 1, 1, 2, None]),
              None if i % 50 == 0 else base + dt.timedelta(seconds=random.randint(0, 6 * 3600))) for i in range(600)]
     df = spark.createDataFrame(rows, "id long, k long, ts timestamp")
-    got = {r.id: r.n for r in band_count(df, "k", "ts", 3600 * 10**6, "n", id_col="id").collect()}
+    got = {r.id: r.n for r in band_count(df, "k", "ts", 3600 * 10**6, "n").collect()}
     for i, k, ts in rows:
         want = 0 if k is None or ts is None else sum(
             1 for _, k2, t2 in rows if k2 == k and t2 is not None and abs((t2 - ts).total_seconds()) <= 3600
