@@ -73,7 +73,9 @@ def draw_blocks(spark: SparkSession, targets: DataFrame, block_words: int = BLOC
     parts = quotas.withColumn("begin", F.col("end") - F.col("quota")).withColumn("cell", F.explode(F.expr(f"sequence(begin div {cell}, (end - 1) div {cell})")))
     counts = draws.join(parts, "cell").filter("at >= begin AND at < end").groupBy("shard", "sid", "blocks", "quota").agg(F.count(F.lit(1)).alias("n"))
     first = F.sum("n").over(Window.partitionBy("sid").orderBy("shard")) - F.col("n")
-    kept = counts.withColumn("first", first).filter("first < quota").withColumn("turn_no", F.explode(F.expr("sequence(first, least(first + n, quota) - 1)")))
+    # A few rows of counts become many blocks: spread them first.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = counts.withColumn("first", first).filter("first < quota").repartition(tasks, "shard", "sid").withColumn("turn_no", F.explode(F.expr("sequence(first, least(first + n, quota) - 1)")))
     drawn = quotas.join(counts.groupBy("sid").agg(F.sum("n").alias("n")), "sid", "left").fillna(0, ["n"]).filter("n < quota")
     added = drawn.withColumn("turn_no", F.explode(F.expr("sequence(n, quota - 1)"))).withColumn("shard", F.pmod(F.xxhash64("sid", "turn_no"), F.lit(max(shards, 1))))
     slots = kept.select("shard", "sid", "blocks", "turn_no").union(added.select("shard", "sid", "blocks", "turn_no"))
