@@ -1,8 +1,9 @@
 """Views and materialized views.
 
 A materialized view is a stored query result that readers keep seeing until a
-refresh completes: each refresh writes a new location, and the view is repointed
-only after the write succeeded, so the old contents stay readable throughout.
+refresh completes: each refresh writes a new location, and the view's name is repointed
+only after the write succeeded, so the old contents stay readable throughout, in
+other and later sessions too.
 A view created without data cannot be read before its first refresh.
 """
 
@@ -13,8 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.session import fresh_location
-from kassa.sources.sinks import write_parquet
+from kassa.sources.sinks import current_version, new_version, point_to, write_parquet
 
 
 class MaterializedView:
@@ -22,18 +22,18 @@ class MaterializedView:
         self.spark = spark
         self.name = name
         self.query = query
-        self.location: str | None = None
 
     def refresh(self) -> str:
         """Recompute fully into a new location, then repoint readers to it."""
-        path = write_parquet(self.query(), fresh_location(self.spark, self.name))
-        self.location = path
+        path = write_parquet(self.query(), new_version(self.spark, self.name))
+        point_to(self.spark, self.name, path)
         return path
 
     def read(self) -> DataFrame:
-        if self.location is None:
+        location = current_version(self.spark, self.name)
+        if location is None:
             raise RuntimeError(f"materialized view {self.name} has not been populated; refresh it first")
-        return self.spark.read.parquet(self.location)
+        return self.spark.read.parquet(location)
 
     def register(self, view_name: str) -> None:
         self.read().createOrReplaceTempView(view_name)

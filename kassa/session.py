@@ -42,6 +42,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def output_root(spark: SparkSession) -> str:
+    """Shared folder of results that later sessions find by name.
+
+    It is ``spark.kassa.output.dir``; without it, the folder configured for checkpoints, or the warehouse.
+    """
+    root = spark.conf.get("spark.kassa.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/kassa-named"
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply session settings for the actions run inside the block, then restore the previous values."""

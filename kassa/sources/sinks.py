@@ -8,12 +8,15 @@ absent, so a failed run leaves nothing half-published.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.session import fresh_location
+from kassa.session import fresh_location, output_root
 
 MANIFEST = "_manifest"
 
@@ -42,9 +45,10 @@ def publish_set(
     label: str,
     tables: dict[str, DataFrame],
     partition_by: dict[str, Sequence[str]] | None = None,
+    root: str | None = None,
 ) -> str:
-    """Write each table under one new location, then the manifest; return the location."""
-    root = fresh_location(spark, label)
+    """Write each table under one new location (``root``, when given), then the manifest; return the location."""
+    root = root or fresh_location(spark, label)
     partition_by = partition_by or {}
     counts = []
     for name, df in tables.items():
@@ -61,3 +65,25 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     if listed.limit(1).count() == 0:
         raise FileNotFoundError(f"{name} is not part of the published set at {root}")
     return spark.read.parquet(f"{root}/{name}")
+
+
+def new_version(spark: SparkSession, name: str) -> str:
+    """A new location for the next version of a named result; readers don't see it before ``point_to``."""
+    return f"{output_root(spark)}/{name}/version-{uuid.uuid4().hex}"
+
+
+def point_to(spark: SparkSession, name: str, location: str) -> None:
+    """Make ``location`` the current version of a named result, for every session from now on."""
+    pointer = spark.range(1).select(F.lit(time.time_ns()).alias("since"), F.lit(location).alias("location"))
+    pointer.coalesce(1).write.mode("append").json(f"{output_root(spark)}/{name}/versions")
+
+
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """Location of the current version of a named result; None when it was never stored."""
+    try:
+        versions = spark.read.schema("since bigint, location string").json(f"{output_root(spark)}/{name}/versions")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return versions.agg(F.max_by("location", "since")).first()[0]
