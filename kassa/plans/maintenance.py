@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.operators.changes import delete_where, update_returning, update_where
@@ -106,22 +106,19 @@ def purge_terminated_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 PURGE_TERMINATED_EMPLOYEES_SQL = "SELECT * FROM employees WHERE status = 'Terminated'"
 
 
-def archive_split(ledger: DataFrame, cutoff: dt.datetime = ARCHIVE_CUTOFF) -> tuple[DataFrame, DataFrame]:
-    """(live, archived) distinct ledger rows; NULL created_at stays live."""
-    return delete_where(distinct_ledger(ledger), F.col("created_at") < F.lit(cutoff).cast("timestamp"))
-
-
 def archive_old_transactions(spark: SparkSession, data_dir: str, cutoff: dt.datetime = ARCHIVE_CUTOFF) -> DataFrame:
-    """Move ledger rows created before ``cutoff`` to an archive table; the rest become the new live ledger."""
+    """Move ledger rows created before ``cutoff`` to an archive; the rest, undated rows too, become the new live ledger.
+
+    Both are written in one pass, as the partitions ``part=archive`` and ``part=live`` of one new table.
+    """
     t = Tables(spark, data_dir)
-    live, archived = archive_split(t.bank_transactions, cutoff)
-    archive = stored(archived, "ledger-archive")
-    live_path = write_parquet(live, fresh_location(spark, "ledger-live"))
-    _check_balance(
-        distinct_ledger(t.bank_transactions, ["transaction_id"]).count(),
-        archive.count(),
-        spark.read.parquet(live_path).count(),
-    )
+    part = F.when(F.col("created_at") < F.lit(cutoff).cast("timestamp"), "archive").otherwise("live")
+    rows = distinct_ledger(t.bank_transactions).withColumn("part", part)
+    seen = Observation()
+    path = write_parquet(rows.observe(seen, F.count(F.lit(1)).alias("rows")), fresh_location(spark, "ledger-split"), ["part"])
+    split = spark.read.schema(rows.schema).parquet(path)
+    archive, live = (split.filter(F.col("part") == name).drop("part") for name in ("archive", "live"))
+    _check_balance(seen.get["rows"], archive.count(), live.count())
     return archive
 
 
