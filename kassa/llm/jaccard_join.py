@@ -2,8 +2,9 @@
 
 One minus the similarity is a metric, and the join lives off the triangle inequality.
 
-* Documents with too many shingles that occur nowhere else can have no partner; a merged sketch
-  finds them. Equal shingle sets are one point from then on.
+* Documents with too many shingles that occur nowhere else can have no partner; exact counts of
+  all shingles find them. Equal shingle sets are one point from then on, and shingles are counted
+  again over points. What is in one set alone counts for its size only and isn't kept.
 * Points that could link share one of their rarest shingles. Following those gives cells, and no
   link leaves a cell.
 * In a cell, a few pivots are compared with every point. Each point belongs to the region of its
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassa.llm.components import connected_components
-from kassa.llm.sketch import CountMin, SeenTwice, merged_sketch
+from kassa.llm.frequencies import shared_values
 from kassa.llm.textscan import mix64, slices, text_bytes, window_hashes, word_hashes, word_spans
 from kassa.session import cut_lineage, fresh_location
 from kassa.sources.tables import table_path
@@ -33,6 +34,8 @@ PERCENT = 75
 PIVOTS = 16
 #: Points held in memory by a task while others pass by, and points passing by in one task.
 HELD, PASSING = 1000, 4000
+#: Text whose shingles are counted together in memory.
+COUNTED_BYTES = 16 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -67,25 +70,19 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def _binary(values: np.ndarray, offsets: np.ndarray, keep: np.ndarray) -> pa.Array:
-    raw, at = values.tobytes(), (offsets * 8).tolist()
-    return pa.array([raw[at[k] : at[k + 1]] if keep[k] else None for k in range(len(keep))], pa.binary())
-
-
 def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(column.cast(pa.large_binary()).view(pa.large_string()))
     return np.frombuffer(data.tobytes(), np.uint64), offsets // 8
 
 
 class HeldSets:
-    """Sets held in memory, and the overlaps of others with them."""
+    """Sets held in memory, as their sizes and the values they may share, and the overlaps of others with them."""
 
-    def __init__(self, names: list, sets: list[bytes]):
-        self.names = names
-        self.size = np.array([len(s) // 8 for s in sets], np.int64)
+    def __init__(self, names: list, sizes: list[int], sets: list[bytes]):
+        self.names, self.size = names, np.array(sizes, np.int64)
         values = np.frombuffer(b"".join(sets), np.uint64)
         order = np.argsort(values)
-        self.values, self.owner = values[order], np.repeat(np.arange(len(sets)), self.size)[order]
+        self.values, self.owner = values[order], np.repeat(np.arange(len(sets)), [len(s) // 8 for s in sets])[order]
 
     def overlaps(self, values: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For runs of sets: number of the first, and shared values by set and held set."""
@@ -109,7 +106,7 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
 
     Returns for each point passing its distances to the held points, and the names of those it links to.
     """
-    place, names, sets, held = None, [], [], None
+    place, names, sizes, sets, held = None, [], [], [], None
     for batch in batches:
         places = np.stack([batch[c].to_numpy() for c in ("at", "passing")])
         edges = np.flatnonzero(np.any(places[:, 1:] != places[:, :-1], axis=0)) + 1
@@ -118,16 +115,17 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
             now, passing = int(places[0, a]), int(places[1, a])
             if not passing:
                 if now != place:
-                    place, names, sets = now, [], []
+                    place, names, sizes, sets = now, [], [], []
                 names += part["node"].to_pylist()
+                sizes += part["n"].to_pylist()
                 sets += part["shingles"].to_pylist()
                 held = None
                 continue
             if now != place:
                 continue
-            held = held or HeldSets(names, sets)
+            held = held or HeldSets(names, sizes, sets)
             values, offsets = _sets(part["shingles"])
-            size = np.diff(offsets)
+            size = part["n"].to_numpy()
             for first, shared in held.overlaps(values, offsets):
                 union = size[first : first + len(shared), None] + held.size - shared
                 near = 100 * shared >= percent * union
@@ -137,9 +135,9 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
 
 
 def _compare(held: DataFrame, passing: DataFrame, percent: int) -> DataFrame:
-    """Let the points of ``passing`` meet those of ``held`` with the same ``at``; both have cell, node and shingles."""
+    """Let the points of ``passing`` meet those of ``held`` with the same ``at``; both have cell, node, n and shingles."""
     node = held.schema["node"].dataType.simpleString()
-    rows = held.select("at", F.lit(0).alias("passing"), "cell", "node", "shingles").unionByName(passing.select("at", F.lit(1).alias("passing"), "cell", "node", "shingles"))
+    rows = held.select("at", F.lit(0).alias("passing"), "cell", "node", "n", "shingles").unionByName(passing.select("at", F.lit(1).alias("passing"), "cell", "node", "n", "shingles"))
     n = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n, "at").sortWithinPartitions("at", "passing", "node").mapInArrow(lambda batches: _meet(batches, percent), f"cell {node}, node {node}, distances array<double>, linked array<{node}>")
 
@@ -155,28 +153,26 @@ def near_duplicate_sets(df: DataFrame, percent: int = PERCENT, size: int = SHING
     rows = df.select(F.col(id_col).alias("name"), F.col(text_col).alias("text"))
     name_type = rows.schema["name"].dataType.simpleString()
 
-    def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def describe(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         for part in slices(batch, "text"):
-            yield shingle_sets(part["text"], size)[0]
+            values, offsets = shingle_sets(part["text"], size)
+            digests = [_sums(mix64(values + np.uint64(k)), offsets).view(np.int64) for k in (11, 12)]
+            yield pa.RecordBatch.from_arrays([part["name"], *map(pa.array, (np.diff(offsets), *digests))], ["name", "n", "d1", "d2"]), values, offsets
 
-    seen = spark.sparkContext.broadcast(merged_sketch(rows, hashes, lambda: SeenTwice(1, 28)))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                values, offsets = shingle_sets(part["text"], size)
-                n = np.diff(offsets)
-                known = _sums((seen.value.estimate(values) > 1).astype(np.int64), offsets)
-                digests = [_sums(mix64(values + np.uint64(k)), offsets).view(np.int64) for k in (11, 12)]
-                yield pa.RecordBatch.from_arrays([part["name"], pa.array(n), *map(pa.array, digests), _binary(values, offsets, (n > 0) & (100 * known >= percent * n))], ["name", "n", "d1", "d2", "shingles"])
+    def known(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        for part in slices(batch, "shared"):
+            yield part.select(["node", "n"]), *_sets(part["shared"])
 
+    buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // COUNTED_BYTES
+    buckets = max(buckets, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     place = fresh_location(spark, "shingles")
-    rows.mapInArrow(describe, f"name {name_type}, n bigint, d1 bigint, d2 bigint, shingles binary").write.parquet(place)
+    shared_values(rows, describe, f"name {name_type}, n bigint, d1 bigint, d2 bigint", percent, buckets).drop("often").write.parquet(place)
     documents = spark.read.parquet(place)
     named = documents.filter("name IS NOT NULL AND n > 0")
     classes = named.groupBy("n", "d1", "d2").agg(F.min("name").alias("node"))
     place = fresh_location(spark, "points")
-    named.filter("shingles IS NOT NULL").groupBy("n", "d1", "d2").agg(F.min("name").alias("node"), F.first("shingles").alias("shingles")).select("node", "shingles").write.parquet(place)
+    distinct = named.filter("shared IS NOT NULL").groupBy("n", "d1", "d2").agg(F.min("name").alias("node"), F.first("shared").alias("shared")).sortWithinPartitions("n", "d1", "d2").select("node", "n", "shared")
+    shared_values(distinct, known, f"node {name_type}, n bigint", percent, buckets).filter("shared IS NOT NULL").withColumnRenamed("shared", "shingles").write.parquet(place)
     links = _links(spark.read.parquet(place), percent)
     same = named.join(classes, ["n", "d1", "d2"]).select(F.col("name").alias("a"), F.col("node").alias("b"))
     found = connected_components(links.unionByName(same))
@@ -184,23 +180,23 @@ def near_duplicate_sets(df: DataFrame, percent: int = PERCENT, size: int = SHING
 
 
 def _links(points: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between points (node, shingles) that give the components of all links there are."""
-    spark, node = points.sparkSession, points.schema["node"].dataType.simpleString()
-
-    def shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield _sets(batch["shingles"])[0]
+    """Links (a, b) between points that give the components of all links there are.
 
-    counts = spark.sparkContext.broadcast(merged_sketch(points, shingles, CountMin))
+    A point has node, n (the size of its set), shingles (those in other sets too) and often (in how many sets each is).
+    """
+    spark, node = points.sparkSession, points.schema["node"].dataType.simpleString()
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, offsets = _sets(batch["shingles"])
-            n, often = np.diff(offsets), counts.value.estimate(values)
-            owner = np.repeat(np.arange(len(n)), n)
+            often = np.frombuffer(b"".join(batch["often"].to_pylist()), np.uint32)
+            n, kept = batch["n"].to_numpy(), np.diff(offsets)
+            owner = np.repeat(np.arange(len(n)), kept)
             order = np.lexsort((values, often, owner))
             # A partner lacks at most this many of a set's shingles, so it has one of the first so many and one more.
-            rank = np.arange(len(values)) - offsets[:-1][owner]
-            first = (rank <= (n * (100 - percent) // 100)[owner]) & (often[order] > 1)
+            # Those in no other set come first of all.
+            rank = np.arange(len(values)) + (n - kept - offsets[:-1])[owner]
+            first = rank <= (n * (100 - percent) // 100)[owner]
             for a in range(0, int(first.sum()), 500_000):
                 picked = order[np.flatnonzero(first)[a : a + 500_000]]
                 yield pa.RecordBatch.from_arrays([pa.array(values[picked].view(np.int64)), batch["node"].take(pa.array(owner[picked]))], ["shingle", "node"])

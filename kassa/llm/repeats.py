@@ -79,19 +79,19 @@ def exchange(rows: DataFrame, ask: Ask, answer: Callable[[list[bytes]], list[byt
                     with pa.ipc.new_stream(sink, (names := part.select(["name", "key"])).schema) as out:
                         out.write_batch(names)
                     packed = sink.getvalue().to_pybytes()
-                    yield _rows([(number % buckets, number, -1, len(packed).to_bytes(8, "little") + packed + note)])
-                    yield _rows([(to, number, to, body) for to, body in messages.items()])
+                    yield packed_rows([(number % buckets, number, -1, len(packed).to_bytes(8, "little") + packed + note)])
+                    yield packed_rows([(to, number, to, body) for to, body in messages.items()])
                 number += 1
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, held in _together(batches, "to", lambda row: row[2] < 0):
+        for _, held in together(batches, "to", lambda row: row[2] < 0):
             if held[0][2] < 0:
-                yield _rows(held)
+                yield packed_rows(held)
             else:
-                yield _rows([(*row[:3], body) for row, body in zip(held, answer([row[3] for row in held]))])
+                yield packed_rows([(*row[:3], body) for row, body in zip(held, answer([row[3] for row in held]))])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, held in _together(batches, "slice"):
+        for _, held in together(batches, "slice"):
             note = held[0][3]
             size = int.from_bytes(note[:8], "little")
             names = pa.ipc.open_stream(note[8 : 8 + size]).read_all()
@@ -110,12 +110,12 @@ def exchange(rows: DataFrame, ask: Ask, answer: Callable[[list[bytes]], list[byt
     return told.dropDuplicates(["name", "key"])
 
 
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
+def packed_rows(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["to", "slice", "kind", "body"])
 
 
-def _together(batches: Iterator[pa.RecordBatch], column: str, alone: Callable[[tuple], bool] = lambda row: False) -> Iterator[tuple[int, list[tuple]]]:
+def together(batches: Iterator[pa.RecordBatch], column: str, alone: Callable[[tuple], bool] = lambda row: False) -> Iterator[tuple[int, list[tuple]]]:
     """Runs of rows with one value of a sorted column; rows that are ``alone`` come one by one."""
     value, held = None, []
     for batch in batches:
