@@ -6,6 +6,10 @@ the bytes after it that its windows reach into; the parse says how often and whe
 The dictionary's suffix array, sorted as far as a window is long, puts equal windows side by
 side. Both together tell for every place of the corpus whether its window occurs again, and
 text repeated thousands of times is sorted once.
+
+Where a passage that many texts share ends, each goes on differently, so some triggers have more
+phrases than a task can sort. Their windows are compared by fingerprints of 128 bits instead, which
+spread over all buckets.
 """
 
 from __future__ import annotations
@@ -24,18 +28,29 @@ from kassa.sources.tables import table_path
 
 WINDOW_BYTES = 200
 SLICE_BYTES = 1 << 20
+#: Distinct bytes to compare in one bucket, about; sorting takes some forty times as much memory.
+BUCKET_BYTES = 4 << 20
+#: One in so many distinct phrases is looked at to tell how much there is to compare.
+SAMPLED = 64
 _SCATTERED = mix64(np.arange(1, 257, dtype=np.uint64))
 
 
 def _phrases(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
-    """Bytes, their hash values, text offsets; first window, number of windows and trigger hash of each phrase."""
+    """Bytes, their hash values, text offsets; first window, number of windows, content hash and trigger hash of each phrase."""
     data, offsets = text_bytes(part["text"])
-    values = _SCATTERED[data]
-    starts, trigger, grams = anchored_windows(values, offsets, width, max(1, width // 8))
+    values, gram = _SCATTERED[data], max(1, width // 8)
+    starts, trigger, grams = anchored_windows(values, offsets, width, gram)
     new = np.ones(len(starts), np.bool_)
     new[1:] = (trigger[1:] != trigger[:-1]) | (starts[1:] != starts[:-1] + 1)
     one = np.flatnonzero(new)
-    return data, values, offsets, starts[one], np.diff(np.append(one, len(starts))), grams[trigger[one]]
+    begin, count = starts[one], np.diff(np.append(one, len(starts)))
+    content = mix64(grams[begin] + mix64(grams[begin + count - 1 + width - gram] + count.astype(np.uint64)))
+    return data, values, offsets, begin, count, content, grams[trigger[one]]
+
+
+def _places(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` consecutive places from each of ``begin`` on."""
+    return np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
 
 
 def repeated_suffixes(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -78,8 +93,31 @@ def _shared_ranks(at: np.ndarray, key: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _same_as_before(*keys: np.ndarray) -> np.ndarray:
+    """For sorted rows: is each equal to the one before?"""
+    same = np.zeros(len(keys[0]), np.bool_)
+    same[1:] = np.all([k[1:] == k[:-1] for k in keys], axis=0)
+    return same
+
+
+def _answer_windows(bodies: list[bytes]) -> list[bytes]:
+    """For each message of fingerprints a flag per window: does it occur more than once in the corpus?"""
+    counts = [len(b) // 17 for b in bodies]
+    high, low = (np.concatenate([np.frombuffer(b, "<u8", n, 4 + 8 * n * k) for b, n in zip(bodies, counts)]) for k in (0, 1))
+    again = np.concatenate([np.frombuffer(b, np.bool_, n, 4 + 16 * n) for b, n in zip(bodies, counts)])
+    order = np.lexsort((low, high))
+    same = _same_as_before(high[order], low[order])
+    again[order] |= same | np.append(same[1:], False)
+    return [x.tobytes() for x in np.split(again, np.cumsum(counts)[:-1])]
+
+
 def _answer(bodies: list[bytes], width: int) -> list[bytes]:
-    """For each message a flag per window of its phrases: does it occur more than once in the corpus?"""
+    """For each message a flag per window of its phrases: does it occur more than once in the corpus?
+
+    Messages without phrases hold fingerprints of windows; a bucket has one kind only.
+    """
+    if not any(bodies[0][:4]):
+        return _answer_windows(bodies)
     numbers: dict[bytes, int] = {}
     again: list[bool] = []
     asked: list[list[int]] = []
@@ -108,7 +146,6 @@ def _answer(bodies: list[bytes], width: int) -> list[bytes]:
 def repeated_byte_runs(df: DataFrame, width: int = WINDOW_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of UTF-8 bytes covered by strings of ``width`` bytes that occur anywhere else: name, key, starts, ends."""
     rows = df.filter(F.col(text_col).isNotNull()).select(F.col(id_col).alias("name"), text_key(text_col).alias("key"), F.col(text_col).alias("text"))
-    buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def triggers(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(batch, "text", SLICE_BYTES):
@@ -116,13 +153,41 @@ def repeated_byte_runs(df: DataFrame, width: int = WINDOW_BYTES, id_col: str = "
 
     sketch = df.sparkSession.sparkContext.broadcast(merged_sketch(rows, triggers))
 
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                *_, count, content, trigger = _phrases(part, width)
+                one = np.flatnonzero(content % np.uint64(SAMPLED) == 0)
+                one = one[sketch.value.estimate(trigger[one]) > 1]
+                yield pa.RecordBatch.from_arrays([pa.array(x[one].view(np.int64)) for x in (trigger, content, count + width - 1)], ["trigger", "content", "bytes"])
+
+    loads = rows.mapInArrow(sample, "trigger bigint, content bigint, bytes bigint").distinct().groupBy("trigger").agg((SAMPLED * F.sum("bytes")).alias("bytes"))
+    large = F.col("bytes") > BUCKET_BYTES // 4
+    load = loads.agg(F.sum(F.when(large, 17 * F.col("bytes")).otherwise(F.col("bytes"))).alias("bytes"), F.collect_list(F.when(large, F.col("trigger"))).alias("large")).first()
+    crowded = np.array(load.large, np.int64).view(np.uint64)
+    buckets = max(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), (load.bytes or 0) // BUCKET_BYTES + 1)
+
+    def fingerprints(values: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> tuple[dict[int, bytes], np.ndarray, np.ndarray]:
+        """Messages about the windows at ``starts``; how often each distinct one is there, and the starts in that order."""
+        if not len(starts):
+            return {}, starts, starts
+        high, low = hashes[starts], window_hashes(values, width, 0xD6E8FEB86659FD93)[starts]
+        order = np.lexsort((low, high, high % np.uint64(buckets)))
+        starts, high, low = starts[order], high[order], low[order]
+        one = np.flatnonzero(~_same_as_before(high, low))
+        copies, high, low = np.diff(np.append(one, len(starts))), high[one], low[one]
+        to, at = np.unique(high % np.uint64(buckets), return_index=True)
+        return {buckets + int(b): bytes(4) + high[i:j].tobytes() + low[i:j].tobytes() + (copies[i:j] > 1).tobytes() for b, i, j in zip(to, at, np.append(at[1:], len(one)))}, copies, starts
+
     def ask(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, dict[int, bytes], bytes]]:
         for part in slices(batch, "text", SLICE_BYTES):
-            data, values, offsets, begin, count, trigger = _phrases(part, width)
-            known = sketch.value.estimate(trigger) > 1
+            data, values, offsets, begin, count, _, trigger = _phrases(part, width)
+            known, many = sketch.value.estimate(trigger) > 1, np.isin(trigger, crowded)
+            hashes = window_hashes(values, width)
+            spread, windows_copies, windows = fingerprints(values, hashes, _places(begin[many], count[many]))
+            known &= ~many
             begin, count, to = begin[known], count[known], (trigger[known] % np.uint64(buckets)).astype(np.int64)
             # The first and the last window cover a phrase's bytes: equal ones mean equal phrases.
-            hashes = window_hashes(values, width)
             head, tail = hashes[begin], hashes[begin + count - 1]
             order = np.lexsort((count, tail, head, to))
             begin, count, to, head, tail = (x[order] for x in (begin, count, to, head, tail))
@@ -134,19 +199,19 @@ def repeated_byte_runs(df: DataFrame, width: int = WINDOW_BYTES, id_col: str = "
             bytes_ = [raw[a : a + n] for a, n in zip(begin[one].tolist(), length.tolist())]
             where, at = np.unique(to[one], return_index=True)
             messages = {int(b): int(j - i).to_bytes(4, "little") + length[i:j].tobytes() + (copies[i:j] > 1).tobytes() + b"".join(bytes_[i:j]) for b, i, j in zip(where, at, np.append(at[1:], len(one)))}
-            note = np.array([len(offsets), len(begin)], np.int64).tobytes() + offsets.astype(np.int64).tobytes() + begin.astype(np.int64).tobytes() + count.astype(np.int64).tobytes() + (np.cumsum(new) - 1).astype(np.int64).tobytes()
-            yield part, messages, note
+            note = np.concatenate([[len(offsets), len(begin), len(windows_copies)], offsets, begin, count, np.cumsum(new) - 1, windows_copies, windows]).astype(np.int64)
+            yield part, messages | spread, note.tobytes()
 
     def conclude(note: bytes, answers: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        texts, phrases = np.frombuffer(note, np.int64, 2)
-        offsets = np.frombuffer(note, np.int64, texts, 16)
-        begin, count, number = np.frombuffer(note, np.int64, -1, 16 + 8 * texts).reshape(3, phrases)
-        distinct = np.zeros(int(number[-1]) + 1, np.int64)
+        sizes, fields = np.split(np.frombuffer(note, np.int64), [3])
+        offsets, begin, count, number, windows_copies, windows = np.split(fields, np.cumsum(sizes[[0, 1, 1, 1, 2]]))
+        distinct = np.zeros(number.max(initial=-1) + 1, np.int64)
         distinct[number] = count
         flags, place = np.frombuffer(b"".join(answers), np.bool_), np.cumsum(distinct) - distinct
-        nth = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
-        again = flags[np.repeat(place[number], count) + nth]
-        return covered_runs((np.repeat(begin, count) + nth)[again], width, offsets)
+        again = flags[_places(place[number], count)]
+        # Buckets of fingerprints come after those of phrases.
+        spread = np.repeat(flags[distinct.sum() :], windows_copies)
+        return covered_runs(np.concatenate([_places(begin, count)[again], windows[spread]]), width, offsets)
 
     return exchange(rows, ask, lambda bodies: _answer(bodies, width), conclude, buckets)
 

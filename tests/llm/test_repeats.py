@@ -7,6 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kassa.llm import span_dedup
 from kassa.llm.passage_dedup import documents_without_repeats, remove_repeated_passages
 from kassa.llm.sketch import CountMin, SeenTwice, merged_sketch
 from kassa.llm.span_dedup import documents_without_spans, remove_repeated_spans, repeated_suffixes
@@ -89,3 +90,26 @@ def test_short_strings_and_odd_rows(spark):
         want = Counter((r[0], bytes(kept), n) for r, (kept, n) in zip(rows, brute([(r[1] or "").encode() for r in rows], width)))
         assert Counter((r.name, bytes(r.kept), r.n_spans) for r in remove_repeated_spans(df, width).collect()) == want
     assert remove_repeated_spans(df.limit(0)).count() == 0
+
+
+def test_a_common_beginning_does_not_fill_one_bucket(spark, monkeypatch):
+    """Made-up texts that begin alike and go on differently, some of them twice: no bucket gets much more than its share."""
+    monkeypatch.setattr(span_dedup, "BUCKET_BYTES", 8000, raising=False)
+    monkeypatch.setattr(span_dedup, "SAMPLED", 1, raising=False)
+    rng, width, exchange, most = random.Random(8), 40, span_dedup.exchange, []
+    start = "".join(rng.choice("abcdefgh") for _ in range(39))
+    texts = [start + "".join(rng.choice("ijklmnop") for _ in range(40)) for _ in range(1500)]
+    texts += [t[5:70] for t in texts[:40]]
+
+    def measured(rows, ask, answer, conclude, buckets):
+        sizes = Counter()
+        for batch in rows.toArrow().to_batches():
+            for _, messages, _ in ask(batch):
+                sizes.update({to: len(body) for to, body in messages.items()})
+        most.append(max(sizes.values()))
+        return exchange(rows, ask, answer, conclude, buckets)
+
+    monkeypatch.setattr(span_dedup, "exchange", measured)
+    rows = remove_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), width).collect()
+    assert {r.name: (bytes(r.kept), r.n_spans) for r in rows} == {k: (bytes(kept), n) for k, (kept, n) in enumerate(brute([t.encode() for t in texts], width))}
+    assert sum(r.n_removed for r in rows) > 1000 and most[0] < 16000
