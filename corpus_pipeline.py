@@ -21,7 +21,7 @@ from kassa.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter."""
+    """Drop documents in no language, null texts and those without a letter; fill in missing languages."""
     return drop_undetermined(docs)
 
 

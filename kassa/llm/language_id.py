@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -214,9 +215,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_undetermined(df: DataFrame) -> DataFrame:
-    """Documents without those that are in no language: null texts and texts without a letter."""
+    """Documents without those that are in no language: null texts and texts without a letter.
+
+    Where ``lang`` is null it becomes the predicted language.
+    """
     model = df.sparkSession.sparkContext.broadcast(_fit_on_documents(df))
-    at = df.columns.index("text")
+    at, lang = df.columns.index("text"), df.columns.index("lang")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,7 +228,11 @@ def drop_undetermined(df: DataFrame) -> DataFrame:
                 shares = model.value.shares(part.column(at))
                 letters = part.column(part.num_columns - 1).to_numpy(zero_copy_only=False)
                 spoken = letters & (np.nan_to_num(shares).sum(axis=1) > 0) if shares.shape[1] else letters
-                yield part.select(range(part.num_columns - 1)).filter(pa.array(spoken))
+                columns = part.columns[:-1]
+                if shares.shape[1]:
+                    best = pa.array([model.value.languages[k] for k in np.nan_to_num(shares).argmax(axis=1).tolist()], columns[lang].type)
+                    columns[lang] = pc.coalesce(columns[lang], best)
+                yield pa.RecordBatch.from_arrays(columns, part.schema.names[:-1]).filter(pa.array(spoken))
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return df.select("*", letters.alias("_letters")).mapInArrow(keep, df.schema)

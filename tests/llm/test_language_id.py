@@ -49,3 +49,10 @@ def test_odd_rows(spark, odd):
     out = drop_undetermined(df)
     assert out.columns == df.columns and sorted(r.name for r in out.collect()) == [1, 4]
     assert drop_undetermined(df.limit(0)).count() == 0
+
+
+def test_missing_languages_are_filled_in(spark):
+    known = [(k, text, lang) for k, (text, lang) in enumerate([(t, "en") for t in ENGLISH * 4] + [(t, "de") for t in GERMAN * 4])]
+    rows = [*known, (100, ENGLISH[0], None), (101, GERMAN[0], None), (102, GERMAN[1], "nl"), (103, "12 34", None)]
+    got = {r.doc_id: r.lang for r in drop_undetermined(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()}
+    assert got == {k: lang for k, _, lang in known} | {100: "en", 101: "de", 102: "nl"}
