@@ -5,8 +5,8 @@ Hamming distance from chosen fingerprints. Its upper levels are drawn from a bou
 the shards; each shard goes on splitting by itself. The triangle inequality says which points near a
 boundary have to visit the other side too, so no pair within reach is missed.
 
-A shard that no vantage point splits, such as a large family of edited copies, is too full to compare.
-There, two fingerprints at most two bits apart have a third one within one bit of both: points meet
+A shard that should be split but isn't by any vantage point, such as a large family of edited copies, is too full to
+compare. There, two fingerprints at most two bits apart have a third one within one bit of both: points meet
 under each of their 65 closest fingerprints, of which none has more than 65 points.
 """
 
@@ -27,12 +27,14 @@ from kassa.sources.tables import table_path
 SHINGLE, SEED = 3, 42
 #: Bits in which linked fingerprints differ at most. The way out for full shards relies on two.
 REACH = 2
-#: Points that live in a shard, and how many make it too full to compare.
-SHARD, FULL = 20_000, 200_000
+#: Points that live in a shard.
+SHARD = 20_000
 #: More shards than this would copy each point too often; shards grow instead.
 MOST_SHARDS = 2048
 #: Fingerprints that the upper levels of the tree are drawn from.
 SAMPLE = 50_000
+#: Share of its points that a split may leave to the larger side, visitors included.
+MOST_LEFT = 0.8
 #: Points that are compared with each other without further splits, and pairs looked at in one step.
 LEAF, STEP = 256, 1 << 21
 
@@ -65,7 +67,7 @@ def _vantage(points: np.ndarray) -> tuple[np.uint64, int] | None:
             inner = np.count_nonzero(distance <= radius)
             edge = np.count_nonzero((distance > radius - REACH) & (distance <= radius + REACH))
             larger = (max(inner, len(some) - inner) + edge / 2) / len(some)
-            if larger < 0.95 and (best is None or larger < best[0]):
+            if larger < MOST_LEFT and (best is None or larger < best[0]):
                 best = larger, point, radius
     return best and best[1:]
 
@@ -83,19 +85,26 @@ def _sides(point: np.uint64, radius: int, living: np.ndarray, visiting: np.ndarr
     ]
 
 
-def shard_tree(sample: np.ndarray, points: int) -> list[tuple]:
-    """Upper levels of the tree for a table of ``points`` fingerprints: (vantage point, radius, inner, outer) or ()."""
+def shard_tree(sample: np.ndarray, points: int) -> tuple[list[tuple], list[int]]:
+    """Upper levels of the tree for a table of ``points`` fingerprints, and the shards that are too full.
+
+    A node is (vantage point, radius, inner child, outer child); a shard is ().
+    """
     size = max(SHARD, points // MOST_SHARDS) * len(sample) / max(points, 1)
-    tree, open_nodes = [()], [(0, sample)]
+    tree, full, open_nodes = [()], [], [(0, sample)]
     while open_nodes:
         at, held = open_nodes.pop()
-        cut = _vantage(held) if len(held) > max(size, 16) else None
-        if cut:
-            tree[at] = (*cut, len(tree), len(tree) + 1)
-            inside = np.bitwise_count(held ^ cut[0]) <= cut[1]
-            open_nodes += [(len(tree), held[inside]), (len(tree) + 1, held[~inside])]
-            tree += [(), ()]
-    return tree
+        if len(held) <= max(size, 16):
+            continue
+        cut = _vantage(held)
+        if not cut:
+            full.append(at)
+            continue
+        tree[at] = (*cut, len(tree), len(tree) + 1)
+        inside = np.bitwise_count(held ^ cut[0]) <= cut[1]
+        open_nodes += [(len(tree), held[inside]), (len(tree) + 1, held[~inside])]
+        tree += [(), ()]
+    return tree, full
 
 
 def _shards(tree: list[tuple], points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -152,9 +161,9 @@ def close_pairs(living: np.ndarray, visiting: np.ndarray) -> tuple[np.ndarray, n
 
 def _links(points: DataFrame) -> DataFrame:
     """Links (a, b) between distinct fingerprints that give the components of all links there are."""
-    spark, n = points.sparkSession, points.count()
+    n = points.count()
     sample = points.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toArrow()["fingerprint"].to_numpy().view(np.uint64)
-    tree = shard_tree(sample, n)
+    tree, full = shard_tree(sample, n)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,10 +176,7 @@ def _links(points: DataFrame) -> DataFrame:
         a, b = close_pairs(values[~visits], values[visits])
         return pa.table({"a": a[a != b].view(np.int64), "b": b[a != b].view(np.int64)})
 
-    where = fresh_location(spark, "simhash-shards")
-    points.mapInArrow(place, "shard int, visits boolean, fingerprint bigint").write.parquet(where)
-    placed = spark.read.parquet(where)
-    full = [r.shard for r in placed.filter("NOT visits").groupBy("shard").count().filter(F.col("count") > max(FULL, 10 * n // MOST_SHARDS)).collect()]
+    placed = points.mapInArrow(place, "shard int, visits boolean, fingerprint bigint")
     links = placed.filter(~F.col("shard").isin(full)).groupBy("shard").applyInArrow(compare, "a bigint, b bigint")
     if not full:
         return links

@@ -62,12 +62,10 @@ def test_shards_and_full_shards_lose_no_link(spark, monkeypatch):
     """Made-up fingerprints over many shards, one of them a family that no vantage point splits."""
     monkeypatch.setattr(simhash, "SHARD", 100)
     monkeypatch.setattr(simhash, "MOST_SHARDS", 20)
-    monkeypatch.setattr(simhash, "FULL", 250)
     rng = random.Random(6)
     points = {p for _ in range(100) for p in _family(rng, 10, 6)} | set(_family(rng, 900, 4))
-    tree = simhash.shard_tree(np.array(sorted(points), np.uint64), len(points))
-    sizes = [len(living) for _, living, _ in simhash._shards(tree, np.array(sorted(points), np.uint64))]
-    assert len(sizes) > 3 and max(sizes) > 400
+    tree, full = simhash.shard_tree(np.array(sorted(points), np.uint64), len(points))
+    assert len(tree) > 7 and full
     signed = [(p - (1 << 64) if p >> 63 else p,) for p in points]
     links = simhash._links(spark.createDataFrame(signed, "fingerprint bigint")).collect()
     got = group_of(sorted(points), [(r.a % (1 << 64), r.b % (1 << 64)) for r in links])
