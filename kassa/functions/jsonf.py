@@ -91,3 +91,18 @@ def string_field(doc: Column, field: str) -> Column:
     got = F.try_variant_get(v, f"$.{field}", "string")
     is_string = F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant")) == F.lit("STRING")
     return F.when(is_string, got)
+
+
+#: Variant types of a JSON number.
+NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+
+
+def number_field(doc: Column, field: str) -> Column:
+    """A top-level field as decimal(38,16) when it is a JSON number; NULL for other types, absent fields or bad JSON."""
+    v = F.variant_get(F.try_parse_json(doc), f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(v).rlike(NUMERIC_VARIANT), F.try_variant_get(v, "$", "decimal(38,16)"))
+
+
+def row_json(*fields: Column | str) -> Column:
+    """A JSON object of these columns, NULLs kept and times with all their microseconds."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})

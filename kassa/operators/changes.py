@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kassa.sources.tables import DEFAULT
+
 
 def _holds(pred: Column) -> Column:
     return F.coalesce(pred, F.lit(False))
@@ -49,9 +51,40 @@ def delete_where(df: DataFrame, pred: Column) -> tuple[DataFrame, DataFrame]:
     return df.filter(~hit), df.filter(hit)
 
 
+def declared_defaults(schema: StructType, now: Column | None = None) -> dict[str, Column]:
+    """The defaults declared with a table's schema; ``now`` stands in for the current time."""
+    texts = {f.name: f.metadata[DEFAULT] for f in schema.fields if DEFAULT in f.metadata}
+    return {c: now if now is not None and text == "current_timestamp()" else F.expr(text) for c, text in texts.items()}
+
+
+def set_default(df: DataFrame, col: str, default: str | None) -> DataFrame:
+    """ALTER COLUMN SET DEFAULT (SQL text) or DROP DEFAULT (None): rows that are there keep their values."""
+    metadata = {k: v for k, v in df.schema[col].metadata.items() if k != DEFAULT}
+    return df.withMetadata(col, metadata if default is None else {**metadata, DEFAULT: default})
+
+
+def reset_to_default(df: DataFrame, cols: Sequence[str], pred: Column | None = None) -> DataFrame:
+    """UPDATE df SET col = DEFAULT, ... WHERE pred; a column without a default becomes NULL."""
+    defaults = declared_defaults(df.schema)
+    return update_where(df, {c: defaults.get(c, F.lit(None)) for c in cols}, pred)
+
+
+def add_column(df: DataFrame, name: str, data_type: str, default: str | None = None, if_not_exists: bool = False) -> DataFrame:
+    """ALTER TABLE ADD COLUMN: rows that are there take the default, which also holds for later inserts."""
+    if name.lower() in (c.lower() for c in df.columns):
+        if if_not_exists:
+            return df
+        raise ValueError(f"column {name} exists")
+    added = df.withColumn(name, (F.lit(None) if default is None else F.expr(default)).cast(data_type))
+    return added if default is None else set_default(added, name, default)
+
+
 def conform(rows: DataFrame, target: StructType, defaults: Mapping[str, Column] | None = None) -> DataFrame:
-    """Shape rows like ``target``: omitted columns take their default or NULL; supplied values, NULL included, stay."""
-    defaults = defaults or {}
+    """Shape rows like ``target``: omitted columns take their default or NULL; supplied values, NULL included, stay.
+
+    ``defaults`` come before those declared with the schema.
+    """
+    defaults = {**declared_defaults(target), **(defaults or {})}
     cols = []
     for f in target.fields:
         if f.name in rows.columns:

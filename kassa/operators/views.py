@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.sources.sinks import current_version, new_version, point_to, write_parquet
+from kassa.sources.sinks import MANIFEST, current_version, new_version, point_to, publish_set, read_published, write_parquet
 
 
 class MaterializedView:
@@ -39,6 +39,30 @@ class MaterializedView:
         self.read().createOrReplaceTempView(view_name)
 
 
+class ViewSet:
+    """Stored results that are refreshed together: readers get all of a refresh or nothing of it.
+
+    The results are written under one new location, then a list of them, then the set's name is pointed there. A refresh
+    that fails on the way leaves readers with the rows of the last complete one.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+
+    def refresh(self, queries: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+        """Recompute all results; returns table_name and rows_written of each."""
+        location = publish_set(self.spark, self.name, {k: query() for k, query in queries.items()}, root=new_version(self.spark, self.name))
+        point_to(self.spark, self.name, location)
+        return self.spark.read.schema("table_name string, rows_written bigint").json(f"{location}/{MANIFEST}")
+
+    def read(self, view: str) -> DataFrame:
+        location = current_version(self.spark, self.name)
+        if location is None:
+            raise RuntimeError(f"{view} has not been populated; refresh {self.name} first")
+        return read_published(self.spark, location, view)
+
+
 def refresh_diff(old: DataFrame, new: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
     """Rows that differ between two results keyed by ``key`` (NULL is a key value like any other).
 

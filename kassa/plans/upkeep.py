@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from kassa.functions.fx import AS_OF, BANK_CURRENCIES, BASE_CURRENCY, as_of_literal
 from kassa.functions.money import MONEY_TYPE, SUM_TYPE, money, money_sum
 from kassa.functions.timeutil import utc_day
-from kassa.operators.changes import update_where
+from kassa.operators.changes import assign_ids, conform, declared_defaults, reset_to_default, update_where
 from kassa.operators.layout import stored
 from kassa.operators.relational import distinct_ledger
-from kassa.plans.payroll import apply_batches
+from kassa.plans.payroll import apply_batches, labelled_payments
 from kassa.sources.tables import Tables
 
-#: Declared column defaults; changing one affects later resets only.
-DEFAULTS = {"daily_limit_kzt": "1000000.00"}
 LOWEST_BAND_BELOW = "50000.00"
 
 
@@ -124,8 +122,8 @@ FROM projects p LEFT JOIN assignments a ON a.project_id = p.project_id GROUP BY
 def customer_limit_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the daily limit of customers who aren't active back to its default; returns old and new limits."""
     customers = Tables(spark, data_dir).bank_customers
-    default, inactive = F.lit(DEFAULTS["daily_limit_kzt"]).cast(MONEY_TYPE), F.col("status") != "active"
-    stored(update_where(customers, {"daily_limit_kzt": default}, inactive), "customers")
+    default, inactive = declared_defaults(customers.schema)["daily_limit_kzt"].cast(MONEY_TYPE), F.col("status") != "active"
+    stored(reset_to_default(customers, ["daily_limit_kzt"], inactive), "customers")
     return customers.filter(inactive).select("customer_id", F.col("daily_limit_kzt").alias("old_limit_kzt"), default.alias("new_limit_kzt"))
 
 
@@ -196,3 +194,23 @@ def departments_without_projects(spark: SparkSession, data_dir: str) -> DataFram
 
 
 DEPARTMENTS_WITHOUT_PROJECTS_SQL = "SELECT dept_id FROM employees EXCEPT SELECT dept_id FROM projects"
+
+
+def new_payee_accounts(t: Tables, now: dt.datetime = AS_OF) -> DataFrame:
+    """A KZT account for each customer whose salaries fail for want of one; all else takes the table's defaults."""
+    accounts = t.bank_accounts
+    failing = labelled_payments(t).filter("reason = 'no_kzt_account'").select("iin")
+    unpaid = t.bank_customers.join(failing, "iin", "left_semi").select("customer_id", F.lit(BASE_CURRENCY).alias("currency"))
+    numbered = assign_ids(accounts, unpaid, "account_id", ["customer_id"])
+    # Longer than every number there is, so no other account can have it.
+    longest = accounts.select(F.coalesce(F.max(F.length("account_number")), F.lit(0))).scalar()
+    number = F.concat(F.lit("KZ"), F.lpad(F.col("account_id").cast("string"), F.greatest(longest, F.lit(20)), F.lit("0")))
+    return conform(numbered.withColumn("account_number", number), accounts.schema, declared_defaults(accounts.schema, as_of_literal(now)))
+
+
+def payee_account_opening(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Open the accounts that salary payments lacked, and store the accounts table with them; returns the new ones."""
+    t = Tables(spark, data_dir)
+    opened = stored(new_payee_accounts(t, now), "accounts-opened")
+    stored(t.bank_accounts.unionByName(opened), "accounts")
+    return opened

@@ -24,8 +24,13 @@ MONEY = DecimalType(18, 2)
 RATE = DecimalType(18, 8)
 
 
-def _schema(*cols: tuple[str, object, bool]) -> StructType:
-    return StructType([StructField(n, t, nullable) for n, t, nullable in cols])
+#: Field metadata that holds a column's default as SQL text.
+DEFAULT = "default"
+
+
+def _schema(*cols: tuple) -> StructType:
+    """Columns as (name, type, nullable) and, where one is declared, the default as SQL text."""
+    return StructType([StructField(n, t, nullable, {DEFAULT: default[0]} if default else None) for n, t, nullable, *default in cols])
 
 
 SCHEMAS: dict[str, StructType] = {
@@ -37,16 +42,16 @@ SCHEMAS: dict[str, StructType] = {
         ("email", StringType(), True),
         ("status", StringType(), False),
         ("created_at", TimestampType(), True),
-        ("daily_limit_kzt", MONEY, True),
+        ("daily_limit_kzt", MONEY, True, "1000000.00"),
     ),
     "bank_accounts": _schema(
         ("account_id", LongType(), False),
         ("customer_id", LongType(), False),
         ("account_number", StringType(), False),
         ("currency", StringType(), False),
-        ("balance", MONEY, False),
-        ("is_active", BooleanType(), False),
-        ("opened_at", TimestampType(), True),
+        ("balance", MONEY, False, "0"),
+        ("is_active", BooleanType(), False, "true"),
+        ("opened_at", TimestampType(), True, "current_timestamp()"),
         ("closed_at", TimestampType(), True),
     ),
     "fx_rates": _schema(
@@ -154,7 +159,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table under its declared schema (columns kept nullable, as Parquet reads them)."""
-    schema = StructType([StructField(f.name, f.dataType, True) for f in SCHEMAS[name].fields])
+    schema = StructType([StructField(f.name, f.dataType, True, f.metadata) for f in SCHEMAS[name].fields])
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
