@@ -94,3 +94,17 @@ def scalar_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: s
         raise ValueError(f"{right_key} matches more than one row; a scalar lookup needs a unique key")
     r = right.select(F.col(right_key).alias("_lk"), F.col(value).alias(out))
     return left.join(r, F.col(left_key) == F.col("_lk"), "left").drop("_lk")
+
+
+def join_earlier(df: DataFrame, number: str, earlier: DataFrame, earlier_number: str) -> DataFrame:
+    """Each row of ``df`` with every row of ``earlier`` whose number is lower; both numbers are integers from 0.
+
+    The range from 0 up to a number is cut into blocks whose lengths are the powers of two it is made of, and a lower
+    number lies in exactly one of them. So rows meet by block, an equality Spark can shuffle by, and no pair is compared in vain.
+    """
+    top = df.agg(F.max(number)).first()[0] or 0
+    levels = F.array(*[F.lit(k) for k in range(int(top).bit_length())]).cast("array<int>")
+    n = F.col(number).cast("long")
+    blocks = df.withColumn("_level", F.explode(levels)).filter(F.getbit(n, F.col("_level")) == 1).withColumn("_block", F.expr(f"shiftright(cast(`{number}` as bigint), _level) - 1"))
+    places = earlier.withColumn("_level", F.explode(levels)).withColumn("_block", F.expr(f"shiftright(cast(`{earlier_number}` as bigint), _level)"))
+    return blocks.join(places, ["_level", "_block"]).drop("_level", "_block")

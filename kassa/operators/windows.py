@@ -4,7 +4,9 @@
 reduced to one per distinct value with its count, so ties cost nothing; the values are
 range-partitioned, added up in each partition, and shifted by what the partitions before hold.
 
-``running_sum``: the same scheme over the rows themselves.
+``totals_around``: the same for rows of another table, with sums, before and after each row's time.
+
+``running_sum``: the scheme of ``global_rank`` over the rows themselves.
 
 ``band_count``: for each row, the number of rows with the same key whose time lies within
 ``[t - width, t + width]``. Rows of one key and moment count as one with a weight. The
@@ -82,6 +84,27 @@ def band_count(df: DataFrame, key: str, ts: str, width_us: int, out: str, bucket
     return joined.withColumn(out, F.coalesce("_count", F.lit(0)).cast("long")).drop("_k", "_t", "_count")
 
 
+def totals_around(points: DataFrame, rows: DataFrame, key: str, at: str, value: str, width_us: int, bucket_us: int | None = None) -> DataFrame:
+    """Add to each point what the other table's rows with the same ``key`` hold in the times before and after it.
+
+    ``n_before`` and ``sum_before`` cover ``[at - width, at)``, ``n_after`` and ``sum_after`` cover ``[at, at + width]``; 0 where there is
+    nothing. Both tables are merged into one time line per key and time bucket. Rows of one key and moment count as
+    one, and those near a bucket's edge are copied into the next, so no task holds more than a bucket of one key.
+    """
+    bucket = F.lit(bucket_us or 4 * width_us)
+    t = F.col("_t")
+    known = [df.filter(F.col(key).isNotNull() & F.col(at).isNotNull()).select(F.col(key).alias("_k"), F.unix_micros(at).alias("_t"), *more) for df, more in ((rows, [value]), (points, []))]
+    moments = known[0].groupBy("_k", "_t").agg(F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum(value), F.lit(0)).alias("_s"))
+    spread = moments.withColumn("_b", F.explode(F.sequence(F.floor((t - width_us) / bucket), F.floor((t + width_us) / bucket)))).withColumn("_point", F.lit(False))
+    marks = known[1].distinct().withColumns({"_n": F.lit(0).cast("long"), "_s": F.lit(0).cast(moments.schema["_s"].dataType), "_b": F.floor(t / bucket), "_point": F.lit(True)})
+    line = Window.partitionBy("_k", "_b").orderBy("_t")
+    before, after = line.rangeBetween(-width_us, -1), line.rangeBetween(0, width_us)
+    sums = {"n_before": F.sum("_n").over(before), "sum_before": F.sum("_s").over(before), "n_after": F.sum("_n").over(after), "sum_after": F.sum("_s").over(after)}
+    found = spread.unionByName(marks).withColumns(sums).filter("_point").select("_k", "_t", *sums)
+    joined = points.join(found, (F.col(key) == F.col("_k")) & (F.unix_micros(at) == F.col("_t")), "left").drop("_k", "_t")
+    return joined.withColumns({c: F.coalesce(c, F.lit(0)).cast(found.schema[c].dataType) for c in sums})
+
+
 def running_sum(
     df: DataFrame,
     by: tuple[str, ...],

@@ -1,5 +1,6 @@
 import pytest
 
+from kassa.operators.relational import join_earlier
 from kassa.plans import entitlements
 from kassa.plans.entitlements import closure
 from oracle import assert_same
@@ -25,3 +26,27 @@ def test_closure_cycle_and_shortest_hops(spark):
         ("u", "a"): 1, ("u", "b"): 1, ("u", "c"): 2, ("a", "b"): 1, ("a", "a"): 2, ("a", "c"): 2,
         ("b", "a"): 1, ("b", "b"): 2, ("b", "c"): 1,
     }
+
+
+def test_a_long_chain_takes_few_rounds(spark, caplog):
+    """A chain of 1,000 roles with a shortcut: about ten rounds, and the shortest way counts."""
+    caplog.set_level("INFO", logger="kassa.plans.entitlements")
+    links = [(k, k + 1) for k in range(1000)] + [(100, 200)]
+    pairs = closure(spark.createDataFrame(links, "member int, role int")).cache()
+    assert pairs.count() == 1001 * 1000 // 2
+    hops = {(r.member, r.role): r.hops for r in pairs.filter("member IN (0, 100, 150)").collect()}
+    for (a, b), n in hops.items():
+        assert n == (b - a - 99 if a <= 100 and b >= 200 else b - a)
+    assert caplog.records[-1].args[0] <= 1024
+
+
+def test_grants_on_all_tables_meet_earlier_objects_by_equality(spark, sf001):
+    plan = entitlements.grants_current(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_join_earlier(spark):
+    late = spark.createDataFrame([(n,) for n in (0, 1, 5, 8, 13, 13)], "n int")
+    early = spark.createDataFrame([(m,) for m in (0, 0, 4, 7, 8, 12, 13, 99)], "m bigint")
+    got = sorted((r.n, r.m) for r in join_earlier(late, "n", early, "m").collect())
+    assert got == sorted((a.n, b.m) for a in late.collect() for b in early.collect() if b.m < a.n)

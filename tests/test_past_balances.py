@@ -7,8 +7,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from kassa.operators.windows import totals_around
 from kassa.plans import audit
 from kassa.sources.tables import SCHEMAS, Tables
+from oracle import assert_same
 
 T = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -61,3 +63,20 @@ def test_images_that_do_not_count(spark):
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
     got = {r.account_id: (str(r.balance_at), r.source) for r in audit.account_balances_as_of(spark, folder).collect()}
     assert got == {1: ("1.01", "before"), 2: ("-25.00", "after"), 3: ("5.00", "current")}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_activity_around_freezes_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    found = audit.freeze_activity_review(spark, data_dir)
+    assert assert_same(found, data_dir, audit.FREEZE_ACTIVITY_REVIEW_SQL) > 0
+    assert found.filter("tx_before > 0 AND tx_after > 0").count()
+
+
+def test_totals_around_bucket_edges(spark):
+    at = lambda s: dt.datetime(2025, 1, 1) + dt.timedelta(seconds=s)
+    rows = [(k, at(s), v) for k in (1, 2) for s, v in ((0, 1), (9, 2), (10, None), (10, 4), (11, 8), (40, 16), (50, 32), (51, 64))]
+    points = [(k, at(s), s) for k in (1, 3) for s in (10, 50, 60)] + [(None, at(1), 1)]
+    got = totals_around(spark.createDataFrame(points, "k int, t timestamp, s int"), spark.createDataFrame(rows, "k int, t timestamp, v int"), "k", "t", "v", 10_000_000, 20_000_000)
+    want = {(1, 10): (2, 3, 3, 12), (1, 50): (1, 16, 2, 96), (1, 60): (2, 96, 0, 0)}
+    assert {(r.k, r.s): (r.n_before, r.sum_before, r.n_after, r.sum_after) for r in got.collect()} == {(k, s): want.get((k, s), (0, 0, 0, 0)) for k, _, s in points}
