@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,25 @@ class ReferenceRule:
     null_passes: bool = True
 
 
+@dataclass(frozen=True)
+class SpanRule:
+    """A rule over several columns of a table; rows where one of them is NULL pass unjudged."""
+
+    name: str
+    df: DataFrame
+    columns: tuple[str, ...]
+    fails: Column
+
+
+@dataclass(frozen=True)
+class KeyRule:
+    """A unique key of several columns; rows where one of them is NULL are exempt."""
+
+    name: str
+    df: DataFrame
+    columns: tuple[str, ...]
+
+
 def _row_key(c: str) -> Column:
     return F.col(c).cast("string")
 
@@ -125,3 +145,25 @@ def counts_per_rule(violations: DataFrame, rules: Sequence[str]) -> DataFrame:
     return names.join(counts, "rule", "left").select(
         "rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"), "_ord"
     )
+
+
+def _judged(rule: SpanRule | KeyRule) -> DataFrame:
+    return rule.df.dropna(subset=list(rule.columns))
+
+
+def rows_checked(rules: Sequence[SpanRule | KeyRule]) -> DataFrame:
+    """(rule, rows_checked): rows in which none of the rule's columns is NULL."""
+    counts = [_judged(r).agg(F.count(F.lit(1)).alias("rows_checked")).select(F.lit(r.name).alias("rule"), "rows_checked") for r in rules]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def spanning_violations(rules: Sequence[SpanRule | KeyRule]) -> DataFrame:
+    """(rule, row_key) of every row that breaks a rule; for a key, that is every row sharing its values with another."""
+
+    def broken(rule: SpanRule | KeyRule) -> DataFrame:
+        if isinstance(rule, SpanRule):
+            return _judged(rule).filter(rule.fails)
+        repeated = _judged(rule).groupBy(*rule.columns).count().filter("count > 1").select(*rule.columns)
+        return rule.df.join(repeated, list(rule.columns), "left_semi")
+
+    return reduce(DataFrame.unionByName, [broken(r).select(F.lit(r.name).alias("rule"), _row_key(r.df.columns[0]).alias("row_key")) for r in rules])

@@ -18,6 +18,7 @@ from kassa.operators.changes import delete_where, update_returning, update_where
 from kassa.operators.layout import stored
 from kassa.operators.relational import distinct_ledger, flag_in
 from kassa.operators.sizing import broadcast_if_small
+from kassa.plans.bank import DIMENSION_BROADCAST_ROWS
 from kassa.plans.hr import small_departments
 from kassa.session import fresh_location
 from kassa.sources.sinks import write_parquet
@@ -177,7 +178,7 @@ def cascade_blockers(customers: DataFrame, accounts: DataFrame, ledger: DataFram
     """Blocked customers' accounts that the ledger names; also (targets, cascaded accounts)."""
     targets = customers.filter(F.col("status") == "blocked").select("customer_id")
     cascaded = broadcast_if_small(
-        accounts.join(targets, "customer_id", "left_semi").select("account_id", "customer_id"), 5_000_000
+        accounts.join(targets, "customer_id", "left_semi").select("account_id", "customer_id"), DIMENSION_BROADCAST_ROWS
     )
     refs = distinct_ledger(ledger, ["transaction_id", "from_account_id", "to_account_id"]).select(
         "transaction_id", F.explode(F.array_distinct(F.array("from_account_id", "to_account_id"))).alias("account_id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.functions.money import mean_double
+from kassa.functions.money import mean_double, mean_rounded
 from kassa.functions.text import full_name
 from kassa.operators.views import MaterializedView
 from kassa.plans.duck_sql import exact_avg, round_div
@@ -110,8 +110,7 @@ def _child_totals(t: Tables) -> tuple[DataFrame, DataFrame]:
     emp = t.employees.groupBy(F.col("dept_id").alias("_ed")).agg(
         F.count_distinct("emp_id").alias("emp_n"),
         F.sum("salary").alias("sal_sum"),
-        F.sum(F.col("salary").cast("decimal(28,4)")).alias("_sal4"),
-        F.count("salary").alias("_sal_n"),
+        mean_rounded(F.col("salary")).alias("sal_mean"),
     )
     proj = t.projects.groupBy(F.col("dept_id").alias("_pd")).agg(
         F.count_distinct("project_id").alias("proj_n"), F.sum("budget").alias("bud_sum")
@@ -165,13 +164,12 @@ def report_dept_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     j = d.join(emp, F.col("dept_id") == F.col("_ed"), "left").join(proj, F.col("dept_id") == F.col("_pd"), "left")
     ne = F.coalesce(F.col("emp_n"), F.lit(0)).cast("long")
     bud = F.coalesce(F.col("bud_sum"), F.lit(0)).cast("decimal(28,2)")
-    avg = F.round(F.try_divide(F.col("_sal4"), F.col("_sal_n")), 2)
     return j.select(
         "dept_id",
         "dept_name",
         "location",
         ne.alias("employee_count"),
-        F.coalesce(avg, F.lit(0)).cast("decimal(12,2)").alias("avg_salary"),
+        F.coalesce("sal_mean", F.lit(0)).cast("decimal(12,2)").alias("avg_salary"),
         F.coalesce(F.col("proj_n"), F.lit(0)).cast("long").alias("active_projects"),
         bud.alias("total_budget"),
         (bud * F.greatest(ne, F.lit(1))).cast("decimal(38,2)").alias("total_budget_joined"),

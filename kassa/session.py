@@ -51,6 +51,11 @@ def output_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/kassa-named"
 
 
+def lasting_location(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where a job keeps its progress on one input, the same for every session that shares its storage."""
+    return f"{output_root(spark)}/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply session settings for the actions run inside the block, then restore the previous values."""

@@ -1,12 +1,19 @@
+import tempfile
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
-from kassa.plans import integrity, maintenance
+from kassa.operators.quality import KeyRule, SpanRule, rows_checked, spanning_violations
+from kassa.plans import integrity, maintenance, reports
+from kassa.sources.tables import SCHEMAS
 from oracle import assert_same
 
 CASES = [
     (integrity.bank_integrity_check, integrity.BANK_INTEGRITY_CHECK_SQL),
     (integrity.hr_integrity_check, integrity.HR_INTEGRITY_CHECK_SQL),
     (integrity.guarded_employee_load, integrity.GUARDED_EMPLOYEE_LOAD_SQL),
+    (integrity.cross_field_check, integrity.CROSS_FIELD_CHECK_SQL),
     (maintenance.salary_raise_by_budget, maintenance.SALARY_RAISE_BY_BUDGET_SQL),
     (maintenance.salary_raise_returning, maintenance.SALARY_RAISE_RETURNING_SQL),
     (maintenance.project_deadline_extension, maintenance.PROJECT_DEADLINE_EXTENSION_SQL),
@@ -23,3 +30,38 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def write_tables(spark, folder, **tables):
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_clean_batch_is_loaded_and_a_broken_one_is_not(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(integrity, "write_parquet", lambda df, path: written.append(df.count()))
+    good = [(k, "Ada", "Ly", f"{k}@x", 1, Decimal("10.00"), None, None, "Active") for k in (1, 2)]
+    for rows, loaded in ((good, True), ([*good, (3, "Bo", "Li", "1@x", 9, Decimal("0.00"), None, None, None)], False)):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        write_tables(spark, folder, employees=rows, departments=[(1, "One", None, None)])
+        report = {r.rule: (r.violations, r.batch_accepted) for r in integrity.guarded_employee_load(spark, folder).collect()}
+        assert {a for _, a in report.values()} == {loaded} and written == [2]
+    assert {r for r, (n, _) in report.items() if n} == {"dept_exists", "salary_positive", "email_unique"}
+
+
+def test_mean_salary_is_rounded_once(spark):
+    """A mean of 1.0049999 is 1.00, also when it comes from many salaries."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pay = F.when(F.col("id") < 50_001, 1.0).otherwise(1.01).cast("decimal(10,2)")
+    nothing = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS["employees"].fields}
+    rows = spark.range(100_000).select(*[{**nothing, "emp_id": F.col("id"), "dept_id": F.lit(1).cast("long"), "salary": pay}[c].alias(c) for c in nothing])
+    rows.write.parquet(f"{folder}/employees.parquet")
+    write_tables(spark, folder, departments=[(1, "One", None, None)], projects=[])
+    assert reports.report_dept_dashboard(spark, folder).first().avg_salary == Decimal("1.00")
+
+
+def test_violating_rows_are_listed(spark):
+    rows = spark.createDataFrame([(1, 1, 2), (2, 1, 2), (3, 1, None), (4, 1, None), (5, 2, 1)], "id int, a int, b int")
+    rules = [SpanRule("order", rows, ("a", "b"), F.col("b") < F.col("a")), KeyRule("key", rows, ("a", "b"))]
+    assert {(r.rule, r.row_key) for r in spanning_violations(rules).collect()} == {("order", "5"), ("key", "1"), ("key", "2")}
+    assert {(r.rule, r.rows_checked) for r in rows_checked(rules).collect()} == {("order", 3), ("key", 3)}
