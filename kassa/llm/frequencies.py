@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from kassa.llm.repeats import packed_rows, together
+from kassa.llm.textscan import returning_memory
 
 #: Rows of a slice at most: their numbers and counts take two bytes.
 SLICE_ROWS = 1 << 15
@@ -103,6 +104,6 @@ def shared_values(rows: DataFrame, sets: Sets, columns: str, percent: int, bucke
             keep = (n > 0) & (100 * np.diff(offsets) >= percent * n)
             yield pa.RecordBatch.from_arrays([*part.columns, _binary(values[order], offsets, keep), _binary(often[order], offsets, keep)], [*part.schema.names, "shared", "often"])
 
-    sent = rows.mapInArrow(send, layout)
-    replied = sent.repartition(buckets, "to").sortWithinPartitions("to", "kind").mapInArrow(reply, layout)
-    return replied.repartition(buckets, "slice").sortWithinPartitions("slice", "kind").mapInArrow(gather, f"{columns}, shared binary, often binary")
+    sent = rows.mapInArrow(returning_memory(send), layout)
+    replied = sent.repartition(buckets, "to").sortWithinPartitions("to", "kind").mapInArrow(returning_memory(reply), layout)
+    return replied.repartition(buckets, "slice").sortWithinPartitions("slice", "kind").mapInArrow(returning_memory(gather), f"{columns}, shared binary, often binary")

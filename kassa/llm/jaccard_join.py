@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kassa.llm.components import connected_components
 from kassa.llm.frequencies import shared_values
-from kassa.llm.textscan import mix64, slices, text_bytes, window_hashes, word_hashes, word_spans
+from kassa.llm.textscan import mix64, returning_memory, slices, text_bytes, window_hashes, word_hashes, word_spans
 from kassa.session import cut_lineage, fresh_location
 from kassa.sources.tables import table_path
 
@@ -139,7 +139,7 @@ def _compare(held: DataFrame, passing: DataFrame, percent: int) -> DataFrame:
     node = held.schema["node"].dataType.simpleString()
     rows = held.select("at", F.lit(0).alias("passing"), "cell", "node", "n", "shingles").unionByName(passing.select("at", F.lit(1).alias("passing"), "cell", "node", "n", "shingles"))
     n = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n, "at").sortWithinPartitions("at", "passing", "node").mapInArrow(lambda batches: _meet(batches, percent), f"cell {node}, node {node}, distances array<double>, linked array<{node}>")
+    return rows.repartition(n, "at").sortWithinPartitions("at", "passing", "node").mapInArrow(returning_memory(lambda batches: _meet(batches, percent)), f"cell {node}, node {node}, distances array<double>, linked array<{node}>")
 
 
 def near_duplicate_sets(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,7 +201,7 @@ def _links(points: DataFrame, percent: int) -> DataFrame:
                 picked = order[np.flatnonzero(first)[a : a + 500_000]]
                 yield pa.RecordBatch.from_arrays([pa.array(values[picked].view(np.int64)), batch["node"].take(pa.array(owner[picked]))], ["shingle", "node"])
 
-    shared = points.mapInArrow(rarest, f"shingle bigint, node {node}")
+    shared = points.mapInArrow(returning_memory(rarest), f"shingle bigint, node {node}")
     least = shared.groupBy("shingle").agg(F.min("node").alias("b"), F.max("node").alias("z")).filter("b < z")
     cells = cut_lineage(connected_components(shared.join(least, "shingle").select(F.col("node").alias("a"), "b").distinct()).withColumnRenamed("component", "cell"))
 
@@ -245,7 +245,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id; documents without an id stay."""
-    found = near_duplicate_sets(df, id_col=id_col, text_col=text_col)
+    """One document of each group of near duplicates, that with the smallest id; documents without an id stay.
+
+    Different texts under one id are judged apart, each by its own links.
+    """
+    key, text = F.col(id_col), F.xxhash64(text_col)
+    shared = df.filter(key.isNotNull()).groupBy(key).agg(F.min(text).alias("a"), F.max(text).alias("b")).filter("a != b")
+    if not shared.isEmpty():
+        key = F.when(key.isNotNull(), F.struct(key.alias("id"), text.alias("text")))
+    found = near_duplicate_sets(df.select(key.alias("name"), F.col(text_col).alias("text")), id_col="name", text_col="text")
     gone = found.filter("component < name").select(F.col("name").alias("_name")).distinct()
-    return df.join(gone, F.col(id_col) == F.col("_name"), "left_anti")
+    return df.join(gone, key == F.col("_name"), "left_anti")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kassa.llm.textscan import mix64, slices, text_bytes, word_hashes, word_spans
+from kassa.llm.textscan import mix64, returning_memory, slices, text_bytes, word_hashes, word_spans
 from kassa.sources.tables import table_path
 
 #: Everything but letters separates words here; bytes of letters beyond ASCII are all 128 or above.
@@ -235,4 +235,4 @@ def drop_undetermined(df: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, part.schema.names[:-1]).filter(pa.array(spoken))
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return df.select("*", letters.alias("_letters")).mapInArrow(keep, df.schema)
+    return df.select("*", letters.alias("_letters")).mapInArrow(returning_memory(keep), df.schema)

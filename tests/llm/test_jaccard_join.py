@@ -70,3 +70,11 @@ def test_odd_rows(spark):
     out = drop_near_duplicates(df)
     assert out.columns == df.columns and sorted(r.name for r in out.collect()) == [1, 3, 4, 5, 7, 8, 9]
     assert drop_near_duplicates(df.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    """Made-up rows: a copy and an unrelated text under one id, which mustn't take the unrelated one along."""
+    text, other = "one two three four five six seven", "quite another text that links with nothing here"
+    rows = [(3, text), (5, text + ""), (5, other), (5, other), (None, text), (6, None), (6, "short"), (7, "SHORT")]
+    out = drop_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert sorted(((r.doc_id or 0), r.text or "") for r in out.collect()) == sorted([(0, text), (3, text), (5, other), (5, other), (6, ""), (6, "short")])
