@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "bank_customers", "bank_accounts", "fx_rates", "bank_transactions", "audit_log", "transfer_requests",
     "payroll_batches", "departments", "employees", "projects", "assignments", "access_log",
+    "customer", "orders", "lineitem",
 ]
 
 

@@ -56,10 +56,7 @@ def test_purge_matches_sql_and_leaves_no_orphans(spark, request, monkeypatch, wh
     publish = shop.publish_set
     monkeypatch.setattr(shop, "publish_set", note)
     got = sorted(tuple(r) for r in shop.inactive_customer_purge(spark, data_dir).collect())
-    con = duck(data_dir)
-    for name in ("customer", "orders", "lineitem"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
-    assert got == sorted(con.execute(shop.INACTIVE_CUSTOMER_PURGE_SQL).fetchall()) and got
+    assert got == sorted(duck(data_dir).execute(shop.INACTIVE_CUSTOMER_PURGE_SQL).fetchall()) and got
     gone = {r[0] for r in got}
     assert not published["orders"].filter(published["orders"].o_custkey.isin(gone)).count()
     for name, deleted in zip(("customer", "orders", "lineitem"), (len(got), sum(r[2] for r in got), sum(r[3] for r in got))):
