@@ -132,18 +132,25 @@ SELECT customer_id, daily_limit_kzt AS old_limit_kzt, CAST(1000000 AS DECIMAL(18
 """
 
 
-def department_plan_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departments somebody refers to, each with 1.2 times its mean salary as budget; the others are stored as deleted."""
-    t = Tables(spark, data_dir)
-    used = t.employees.select(F.col("dept_id").cast("long").alias("_used")).union(t.projects.select(F.col("dept_id").cast("long"))).distinct()
-    stored(t.departments.join(used, F.col("dept_id") == F.col("_used"), "left_anti"), "departments-deleted")
-    pay = t.employees.groupBy(F.col("dept_id").alias("_dept")).agg(F.sum("salary").alias("_sum"), F.count("salary").alias("_n"))
-    kept = t.departments.join(used, F.col("dept_id") == F.col("_used"), "left_semi").join(pay, F.col("dept_id") == F.col("_dept"), "left")
+def planned_departments(employees: DataFrame, projects: DataFrame, departments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(Departments somebody refers to, each with 1.2 times its mean salary as budget; the others as they were)."""
+    used = employees.select(F.col("dept_id").cast("long").alias("_used")).union(projects.select(F.col("dept_id").cast("long"))).distinct()
+    pay = employees.groupBy(F.col("dept_id").alias("_dept")).agg(F.sum("salary").alias("_sum"), F.count("salary").alias("_n"))
+    kept = departments.join(used, F.col("dept_id") == F.col("_used"), "left_semi").join(pay, F.col("dept_id") == F.col("_dept"), "left")
     # In whole thousandths, so that halves are seen exactly: 1.2 * sum / n in cents is 120 * sum / n.
     cents, n = (F.abs(F.col("_sum")) * 120).cast("decimal(30,2)"), F.col("_n")
     whole = F.floor(F.try_divide(cents * 2 + n, F.nullif(n * 2, F.lit(0)))).cast("decimal(20,0)")
     budget = F.when(F.col("_sum") < 0, -whole).otherwise(whole) * F.lit("0.01").cast("decimal(3,2)")
-    return stored(kept.select("dept_id", "dept_name", "location", budget.cast("decimal(12,2)").alias("budget")), "departments")
+    planned = kept.select("dept_id", "dept_name", "location", budget.cast("decimal(12,2)").alias("budget"))
+    return planned, departments.join(used, F.col("dept_id") == F.col("_used"), "left_anti")
+
+
+def department_plan_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the planned departments; those that nobody refers to are stored as deleted."""
+    t = Tables(spark, data_dir)
+    planned, unused = planned_departments(t.employees, t.projects, t.departments)
+    stored(unused, "departments-deleted")
+    return stored(planned, "departments")
 
 
 def pay_band_raise(spark: SparkSession, data_dir: str) -> DataFrame:
