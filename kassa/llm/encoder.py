@@ -30,6 +30,11 @@ class TextEncoder:
     def __getstate__(self) -> dict:
         return {"definition": self.definition, "tokenizer": None}
 
+    def largest_id(self) -> int:
+        if self.tokenizer is None:
+            self._open()
+        return max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
+
     def _open(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer

@@ -10,8 +10,8 @@ from pyspark import TaskContext
 
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a URI such as ``hdfs://``, ``s3://``, ``file:/`` or a plain path."""
-    uri = re.sub(r"^file:/+", "/", uri)
+    """The file system and path of a URI such as ``hdfs://``, ``s3a://``, ``file:/`` or a plain path."""
+    uri = re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "/", uri))
     if uri.startswith("/"):
         return fs.LocalFileSystem(), uri
     return fs.FileSystem.from_uri(uri)

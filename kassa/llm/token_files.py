@@ -98,14 +98,16 @@ class TokenFileReader:
 FILES = StructType([StructField("part", IntegerType()), StructField("file", StringType()), StructField("documents", LongType()), StructField("tokens", LongType())])
 
 
-def write_token_files(df: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", id_bytes: int = 2) -> DataFrame:
+def write_token_files(df: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text, append ``end_id``, and write token files in ascending order of ``id_col``.
 
     Returns one row per file, in order of ``part``: its path and what it holds. Only files
     named there count: a repeated task writes a new file and leaves the old one unused.
     Null texts are empty documents, null ids come first, rows with equal ids all stay.
     """
-    encoder = df.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file))
+    tokenizer = TextEncoder(tokenizer_file)
+    id_bytes = 2 if max(tokenizer.largest_id(), end_id) < 1 << 16 else 4
+    encoder = df.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, writer, tokens, documents = TaskContext.get().partitionId(), None, 0, 0

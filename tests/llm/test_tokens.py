@@ -8,9 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from kassa.llm.encoder import TextEncoder
 from kassa.llm.packing import SquaresPacker, pack_documents, packed_documents
+from kassa.llm.shared_files import resolve
 from kassa.llm.token_files import TokenFileReader, TokenFileWriter, document_token_index, read_documents, write_token_files
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -71,6 +74,18 @@ def test_single_documents_are_read_and_empty_tables_work(spark, tmp_path):
     assert write_token_files(df.limit(0), str(tmp_path), FILES["word_bpe_49k"], 2).count() == 0
 
 
+def test_large_vocabularies_and_object_stores(spark, tmp_path):
+    """A made-up vocabulary of 70,000 words needs four bytes an id."""
+    words = Tokenizer(WordLevel({f"w{k}": k for k in range(70_000)}, unk_token="w0"))
+    words.pre_tokenizer = WhitespaceSplit()
+    words.save(f"{tmp_path}/words.json")
+    df = spark.createDataFrame([(1, "w69999 w5 w65536")], "doc_id bigint, text string")
+    files = write_token_files(df, f"{tmp_path}/out", f"{tmp_path}/words.json", 2)
+    assert {k: v.tolist() for k, v in read_documents(files, [1])} == {1: [69_999, 5, 65_536, 2]}
+    system, path = resolve("s3a://bucket/folder/file?region=eu-west-1")
+    assert (system.type_name, path) == ("s3", "bucket/folder/file")
+
+
 def _check_pieces(pieces, expected, window):
     by_doc, by_sequence = {}, {}
     for p in pieces:
