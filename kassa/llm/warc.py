@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.llm.shared_files import attempt_name, create, resolve
+from kassa.operators.sizing import broadcast_if_small
 from kassa.session import cut_lineage, fresh_location
 from kassa.sources.tables import table_path
 
 PIECE = 1 << 20
 ARCHIVE_BYTES = 1 << 30
+#: Repeated payloads up to which their digests (some 100 bytes each) are sent to every executor.
+BROADCAST_DIGESTS = 200_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -126,9 +129,12 @@ def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     the smallest name.
     """
     digests = pages.select("name", "url", "payload", F.sha2("payload", 256).alias("digest"))
+    # Only digests are grouped. Stored, the repeated ones are a plain side of the join: payloads stay where they are if it is
+    # small, and else a payload on very many pages is split over tasks.
     repeated = digests.filter((F.octet_length("payload") >= least_bytes) & F.col("name").isNotNull()).groupBy("digest").agg(F.min("name").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    repeated = broadcast_if_small(cut_lineage(repeated.select("digest", "first")), BROADCAST_DIGESTS)
     refers = F.when(F.col("name") > F.col("first"), F.col("first")).alias("refers_to")
-    return digests.join(repeated.select("digest", "first"), "digest", "left").select("name", "url", "payload", "digest", refers)
+    return digests.join(repeated, "digest", "left").select("name", "url", "payload", "digest", refers)
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:00Z", least_bytes: int = 100) -> DataFrame:
