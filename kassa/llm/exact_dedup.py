@@ -24,6 +24,8 @@ from kassa.sources.tables import table_path
 
 WHITE_SPACE = "[" + "".join(f"\\x{b:02X}" for b in SPACE_BYTES) + "]+"
 SLOTS, MOST_KICKS = 4, 200
+#: Digests a bucket is meant to hold, some 300 bytes each in its task, and the fewest buckets of an index.
+BUCKET_DIGESTS, FEWEST_BUCKETS = 250_000, 1024
 
 
 class CuckooFilter:
@@ -75,7 +77,7 @@ class LiveDigests:
     """One bucket: the filter and, for each live digest, [size and id of the row that stands for it, copies]."""
 
     def __init__(self, table: bytes | None = None):
-        self.filter = CuckooFilter(table=table)
+        self.filter, self.complete = CuckooFilter(table=table), table is not None
         self.stored: dict[bytes, list] = {}
 
     def insert(self, digest: bytes, size: int, name, copies: int) -> None:
@@ -88,6 +90,12 @@ class LiveDigests:
         if not self.filter.add(digest):
             self._resize()
 
+    def load(self, digest: bytes, entry: list) -> None:
+        """Take over a stored digest; its fingerprint too, if the bucket came without a filter."""
+        self.stored[digest] = entry
+        if not self.complete and not self.filter.add(digest):
+            self._resize()
+
     def _resize(self) -> None:
         rows = 2 * (self.filter.mask + 1)
         while True:
@@ -120,11 +128,11 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from best.set_column(best.schema.get_field_index("copies"), "copies", copies).to_batches()
 
 
-def _run_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_bucket(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     schema, bucket, live = None, None, None
 
     def state() -> Iterator[pa.RecordBatch]:
-        rows = [(bucket, FILTER, None, None, None, None, live.filter.table.tobytes())]
+        rows = [(bucket, FILTER, None, None, buckets, None, live.filter.table.tobytes())]
         rows += [(bucket, LIVE, d, name, size, copies, None) for d, (size, name, copies) in live.stored.items()]
         for at in range(0, len(rows), 50_000):
             columns = zip(*rows[at : at + 50_000])
@@ -138,7 +146,7 @@ def _run_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield from state()
                 bucket, live = b, LiveDigests(table)
             if kind == LIVE:
-                live.stored[digest] = [size, name, copies]
+                live.load(digest, [size, name, copies])
             elif kind == WITHDRAWN:
                 live.delete(digest)
             elif kind == ADDED:
@@ -147,14 +155,21 @@ def _run_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from state()
 
 
-def update_digest_index(added: DataFrame, index: DataFrame | None = None, withdrawn: DataFrame | None = None, buckets: int = 1024) -> DataFrame:
+def update_digest_index(added: DataFrame, index: DataFrame | None = None, withdrawn: DataFrame | None = None, bucket_digests: int = BUCKET_DIGESTS, fewest: int = FEWEST_BUCKETS) -> DataFrame:
     """The index after deleting the digests of ``withdrawn`` and then inserting the rows of ``added``.
 
     ``added`` has name, digest (binary) and size; of equal digests the row with the largest size
-    stands, then the smallest name. An index keeps the number of buckets it was made with. The
+    stands, then the smallest name. The number of buckets follows from the rows to hold: digests of
+    an index whose buckets would get too large are dealt out anew, and their filters built again. The
     result is the next index: one row per live digest (kind 1: digest, name, size, copies) and
-    one with each bucket's filter (kind 0).
+    one with each bucket's filter (kind 0), whose size is the number of buckets.
     """
+    before = index.agg(F.max(F.when(F.col("kind") == FILTER, F.col("size"))).alias("buckets"), F.count_if(F.col("kind") == LIVE).alias("live")).first() if index is not None else None
+    held = added.count() + (before.live if before else 0)
+    buckets = max(fewest, -(-held // bucket_digests))
+    if before and before.buckets:
+        # Twice the room at least, so that a growing index is seldom dealt out anew.
+        buckets = before.buckets if buckets <= before.buckets else max(buckets, 2 * before.buckets)
     name_type = added.schema["name"].dataType.simpleString()
     layout = f"bucket int, kind int, digest binary, name {name_type}, size bigint, copies bigint, filter binary"
     bucket = F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int").alias("bucket")
@@ -166,8 +181,9 @@ def update_digest_index(added: DataFrame, index: DataFrame | None = None, withdr
     if withdrawn is not None:
         rows = rows.union(shaped(withdrawn, WITHDRAWN, F.lit(None), F.lit(None)))
     if index is not None:
-        rows = rows.union(index.select("bucket", "kind", "digest", "name", "size", "copies", "filter"))
-    return rows.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(_run_bucket, layout)
+        kept = index if before.buckets == buckets else index.filter(F.col("kind") == LIVE).withColumn("bucket", bucket)
+        rows = rows.union(kept.select("bucket", "kind", "digest", "name", "size", "copies", "filter"))
+    return rows.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(lambda b: _run_bucket(b, buckets), layout)
 
 
 def text_digests(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from kassa.llm.exact_dedup import ADDED, LIVE, CuckooFilter, LiveDigests, drop_exact_duplicates, exact_duplicates, text_digests, update_digest_index
+from kassa.llm.exact_dedup import ADDED, FILTER, LIVE, CuckooFilter, LiveDigests, drop_exact_duplicates, exact_duplicates, text_digests, update_digest_index
 
 
 def _digest(k):
@@ -35,12 +35,16 @@ def test_groups_match_brute_force(spark, odd):
 
 def test_index_takes_later_loads_and_withdrawals(spark):
     first = spark.createDataFrame([(k, f"text {k % 7}") for k in range(40)], "doc_id bigint, text string")
-    index = update_digest_index(text_digests(first), buckets=3)
+    index = update_digest_index(text_digests(first), fewest=3)
     gone = text_digests(spark.createDataFrame([(0, "text 3"), (0, "never there")], "doc_id bigint, text string")).select("digest")
     later = spark.createDataFrame([(100, "text 1"), (101, "text  1"), (102, "text 9")], "doc_id bigint, text string")
-    rows = update_digest_index(text_digests(later), index, gone, buckets=3).filter(f"kind = {LIVE}").collect()
+    rows = update_digest_index(text_digests(later), index, gone, fewest=3).filter(f"kind = {LIVE}").collect()
     assert {(r.name, r.copies) for r in rows} == {(0, 6), (101, 8), (2, 6), (4, 6), (5, 5), (6, 5), (102, 1)}
     assert ADDED not in {r.kind for r in rows}
+    # Too many for three buckets: the index is dealt out anew, and still finds and withdraws what it held.
+    larger = update_digest_index(text_digests(later), index, gone, bucket_digests=2, fewest=1)
+    assert {r["size"] for r in larger.filter(f"kind = {FILTER}").collect()} == {6}
+    assert {(r.name, r.copies) for r in larger.filter(f"kind = {LIVE}").collect()} == {(r.name, r.copies) for r in rows}
 
 
 def test_dropping_keeps_columns_and_odd_rows(spark):
