@@ -193,7 +193,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, beam: int
     shaped = [df.filter(usable(F.col("vector")) & F.col("name").isNotNull()).select("name", "vector") for df in (vectors, queries)]
     shards = max(1, -(-shaped[0].count() // shard_rows))
     sized = F.size("vector").cast("long") * shards
-    held = shaped[0].select((sized + F.pmod(F.xxhash64("vector"), F.lit(shards))).alias("shard"), F.lit(0).alias("query"), "name", "vector")
+    # Of equal vectors the k + 1 smallest names are enough for any answer; Spark drops the others before it shuffles.
+    copies = Window.partitionBy("hash", "vector").orderBy("name")
+    points = shaped[0].withColumn("hash", F.xxhash64("vector")).withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
+    held = points.select((sized + F.pmod("hash", F.lit(shards))).alias("shard"), F.lit(0).alias("query"), "name", "vector")
     asked = shaped[1].withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).select((sized + F.col("nth")).alias("shard"), F.lit(1).alias("query"), "name", "vector")
     n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = held.unionByName(asked).repartition(n, "shard").sortWithinPartitions("shard", "query").mapInArrow(lambda b: _search_shards(b, k, beam), "query bigint, name bigint, score double")
