@@ -20,6 +20,8 @@ from kassa.llm.textscan import slices, text_bytes, window_hashes, word_hashes, w
 from kassa.sources.tables import table_path
 
 WINDOW_WORDS = 35
+#: Text whose windows one bucket compares: at 13 bytes a window, some 35 MB if nothing is known to be unique.
+BUCKET_TEXT_BYTES = 16 << 20
 
 
 def _windows(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
@@ -45,7 +47,8 @@ def _answer(bodies: list[bytes]) -> list[bytes]:
 def repeated_word_runs(df: DataFrame, width: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of words covered by windows of ``width`` words that occur anywhere else: name, key, starts, ends."""
     rows = df.filter(F.col(text_col).isNotNull()).select(F.col(id_col).alias("name"), text_key(text_col).alias("key"), F.col(text_col).alias("text"))
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_TEXT_BYTES))
 
     def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(batch, "text"):
