@@ -111,7 +111,8 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFr
     first = F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0))
     last = F.least((F.col("block") + 1) * block_words - F.col("begin"), F.col("size"))
     spans = cut.withColumn("first", first).withColumn("words", last - F.col("first"))
-    return placed, draw_blocks(spark, targets, block_words).join(spans, ["sid", "block"])
+    # A few rows of counts unfold into these blocks, so they look small enough to broadcast at any size; they grow with the text.
+    return placed, draw_blocks(spark, targets, block_words).hint("merge").join(spans, ["sid", "block"])
 
 
 def word_count(text: Column) -> Column:

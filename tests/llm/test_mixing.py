@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from kassa.llm.mixing import _permuted, mix_texts, mixed_document_words, source_targets
+from kassa.llm.mixing import _permuted, mix_sources, mix_texts, mixed_document_words, source_targets
 
 
 def _targets(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
@@ -63,3 +63,16 @@ def test_mixed_texts_hold_the_words_taken(spark):
     assert all(r.text in (text, "one  two") or set(r.text.split()) <= set(words) for r in got)
     assert abs(sum(used.values()) - 1.5 * 12002) < 300 and max(Counter(r.doc_id for r in got).values()) == 2
     assert mix_texts(df.limit(0)).count() == 0
+
+
+def _block_join(df):
+    """The join of drawn blocks to documents in the plan that ran."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    return next(line for line in final.splitlines() if "Join" in line and "[sid#" in line and "block#" in line)
+
+
+def test_drawn_blocks_are_not_broadcast(spark):
+    """They are as many as the text has, whatever their estimated size."""
+    _, spans = mix_sources(spark.createDataFrame([(k, f"s{k % 3}", 300) for k in range(30)], "name int, source string, size bigint"))
+    assert "SortMergeJoin" in _block_join(spans)
