@@ -76,3 +76,8 @@ def test_drawn_blocks_are_not_broadcast(spark):
     """They are as many as the text has, whatever their estimated size."""
     _, spans = mix_sources(spark.createDataFrame([(k, f"s{k % 3}", 300) for k in range(30)], "name int, source string, size bigint"))
     assert "SortMergeJoin" in _block_join(spans)
+
+
+def test_mixing_texts_does_not_broadcast_drawn_blocks(spark):
+    df = spark.createDataFrame([(k, f"w{k} " * 300, f"s{k % 3}") for k in range(30)], "doc_id int, text string, source string")
+    assert "SortMergeJoin" in _block_join(mix_texts(df))
