@@ -1,3 +1,4 @@
+import re
 import datetime as dt
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from kassa.operators.changes import assign_ids, conform, insert_rows
 from kassa.operators.layout import stored
 from kassa.operators.relational import null_safe_not_in
 from kassa.operators.views import check_option_violations, insert_through_view, update_through_view
-from kassa.operators.windows import band_count, global_rank, running_sum
+from kassa.operators.windows import band_count, global_rank, running_sum, totals_around
 from kassa.session import cut_lineage
 from kassa.sources.tables import empty_like
 
@@ -126,3 +127,11 @@ def test_natural_join_and_scalar_lookup(spark):
     dup = dept.unionByName(spark.createDataFrame([(10, "Shymkent")], "dept_id int, location string"))
     with pytest.raises(ValueError):
         scalar_lookup(emp, dup, "dept_id", "dept_id", "location", "loc")
+
+
+def test_time_frames_grow_with_their_rows(spark):
+    """A frame with two moving ends is added up anew for each row, which takes a busy key quadratic time."""
+    df = spark.range(3).select(F.lit(1).alias("k"), F.timestamp_seconds("id").alias("t"), "id")
+    for found in (band_count(df, "k", "t", 10**6, "n"), totals_around(df, df, "k", "t", "id", 10**6)):
+        frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", found._jdf.queryExecution().analyzed().toString())
+        assert frames and set(frames) == {"unboundedpreceding$()"}
