@@ -50,3 +50,34 @@ def test_join_earlier(spark):
     early = spark.createDataFrame([(m,) for m in (0, 0, 4, 7, 8, 12, 13, 99)], "m bigint")
     got = sorted((r.n, r.m) for r in join_earlier(late, "n", early, "m").collect())
     assert got == sorted((a.n, b.m) for a in late.collect() for b in early.collect() if b.m < a.n)
+
+
+def _rows_through_joins(df):
+    """The most rows that any join of the plan that ran put out."""
+    df.collect()
+    counts, left = [0], [df._jdf.queryExecution().executedPlan()]
+    while left:
+        node = left.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            left.append(node.executedPlan())
+            continue
+        if kind.endswith("QueryStageExec"):
+            left.append(node.plan())
+            continue
+        if "Join" in kind:
+            counts.append(node.metrics().apply("numOutputRows").value())
+        left += [node.children().apply(k) for k in range(node.children().size())]
+    return max(counts)
+
+
+def test_people_do_not_multiply_the_paths_between_roles(spark, monkeypatch):
+    """Twelve roles that are all members of each other, and 200 people in one each: no step joins more rows than people have roles."""
+    stored, seen = entitlements.cut_lineage, []
+    monkeypatch.setattr(entitlements, "cut_lineage", lambda df: seen.append(_rows_through_joins(df)) or stored(df))
+    between = [(f"r{a}", f"r{b}") for a in range(12) for b in range(12) if a != b]
+    people = [(f"p{k}", f"r{k % 12}") for k in range(200)]
+    pairs = closure(spark.createDataFrame(between + people, "member string, role string"))
+    assert max(*seen, _rows_through_joins(pairs)) <= 200 * 13
+    hops = {(r.member, r.role): r.hops for r in pairs.collect()}
+    assert len(hops) == 212 * 12 and hops["p0", "r0"] == 1 and hops["p0", "r11"] == 2 and hops["r3", "r3"] == 2
