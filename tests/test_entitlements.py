@@ -81,3 +81,16 @@ def test_people_do_not_multiply_the_paths_between_roles(spark, monkeypatch):
     assert max(*seen, _rows_through_joins(pairs)) <= 200 * 13
     hops = {(r.member, r.role): r.hops for r in pairs.collect()}
     assert len(hops) == 212 * 12 and hops["p0", "r0"] == 1 and hops["p0", "r11"] == 2 and hops["r3", "r3"] == 2
+
+
+def test_members_with_the_same_roles_share_their_grants(spark):
+    """Ten roles that all hold the same privileges: a member gets each object once, not once a role."""
+    events = [("GRANT_ROLE", f"p{k}", None, f"r{j}", "role") for k in range(40) for j in range(10)]
+    events += [("GRANT", f"r{j}", "ALL", f"t{o}", "table") for j in range(10) for o in range(20)]
+    events += [("GRANT", "p0", "select", "t0", "table"), ("CREATE", "p1", None, "own", "table")]
+    log = spark.createDataFrame([(n, *e) for n, e in enumerate(events, 1)], "event_id long, action string, principal string, privilege string, object_name string, object_type string")
+    rights = entitlements.privileges_in_effect(log)
+    assert _rows_through_joins(rights) <= 50 * 20 + 1
+    via = {(r.principal, r.object_name, r.privilege): r.via for r in rights.collect()}
+    assert len(via) == 50 * 20 * 4 + 4
+    assert via["p0", "t0", "SELECT"] == "direct" and via["p0", "t0", "INSERT"] == "role" and via["p1", "own", "DELETE"] == "owner"
