@@ -1,6 +1,11 @@
+from decimal import Decimal
+
 import pytest
+from pyspark.sql.types import StructField, StructType
 
 from kassa.plans import bank
+from kassa.plans.integrity import bank_violations
+from kassa.sources.tables import SCHEMAS, Tables
 from oracle import assert_same
 
 CASES = [
@@ -21,3 +26,19 @@ def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     n = assert_same(job(spark, data_dir), data_dir, sql)
     assert n > 0
+
+
+def test_a_broken_ledger_row_is_listed_once_without_sorting_the_ledger(spark):
+    def table(name, *rows):
+        names = SCHEMAS[name].fieldNames()
+        schema = StructType([StructField(f.name, f.dataType) for f in SCHEMAS[name]])
+        return spark.createDataFrame([tuple(row.get(c) for c in names) for row in rows], schema)
+
+    wrong = {"transaction_id": 1, "from_account_id": 99, "amount": Decimal(1), "currency": "XXX", "type": "transfer", "status": "completed"}
+    found = bank_violations(Tables(spark, "", {
+        "bank_customers": table("bank_customers", {"customer_id": 1, "iin": "123456789012", "full_name": "A", "status": "active"}),
+        "bank_accounts": table("bank_accounts", {"account_id": 1, "customer_id": 1, "account_number": "n", "currency": "KZT", "balance": Decimal(0)}),
+        "bank_transactions": table("bank_transactions", wrong, wrong, wrong | {"transaction_id": 2, "from_account_id": 1, "currency": "KZT"}),
+    }))
+    assert sorted((r.rule, r.row_key, r.occurrences) for r in found.collect()) == [("currency_allowed", "1", 1), ("from_account_exists", "1", 1), ("transaction_id_unique", "1", 2)]
+    assert "first(" not in found._jdf.queryExecution().optimizedPlan().toString()
