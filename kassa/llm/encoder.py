@@ -9,6 +9,7 @@ an encoder and its memory of known stretches lasts from task to task.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from kassa.llm.textscan import _IS_SPACE, text_bytes, word_hashes
 #: Stretches a worker remembers before it starts afresh (about 40 bytes each).
 MEMORY = 2_000_000
 
+#: Stretches encoded at a time: the tokenizer's results take much more memory than the ids copied out of them.
+BATCH = 4096
+
 
 class TextEncoder:
     """Encodes text columns to token ids, without the tokenizer's special tokens."""
@@ -49,14 +53,23 @@ class TextEncoder:
         self.count = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
+    def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and how many each has."""
+        parts = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        count = np.fromiter(map(len, parts), np.int64, len(parts))
+        return np.fromiter(chain.from_iterable(parts), np.uint32, int(count.sum())), count
+
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, check: np.ndarray) -> None:
         raw = data.tobytes()
-        words = [raw[s:e].decode("utf-8") for s, e in zip(starts.tolist(), ends.tolist())]
-        parts = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        count = np.fromiter(map(len, parts), np.int64, len(parts))
-        fresh = np.fromiter((i for p in parts for i in p), np.uint32, int(count.sum()))
+        counts, fresh = [], [self.ids]
+        for at in range(0, len(starts), BATCH):
+            words = [raw[s:e].decode("utf-8") for s, e in zip(starts[at : at + BATCH].tolist(), ends[at : at + BATCH].tolist())]
+            ids, count = self._tokens(words)
+            fresh.append(ids)
+            counts.append(count)
+        count = np.concatenate(counts)
         at = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, fresh])
+        self.ids = np.concatenate(fresh)
         where = np.searchsorted(self.keys, keys)
         self.keys, self.check = np.insert(self.keys, where, keys), np.insert(self.check, where, check)
         self.at, self.count = np.insert(self.at, where, at), np.insert(self.count, where, count)

@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.llm.encoder import TextEncoder
-from kassa.llm.textscan import slices
+from kassa.llm.textscan import returning_memory, slices
 from kassa.sources.tables import table_path
 
 #: Partly filled sequences a task keeps open; beyond it they are poured together, which bounds memory.
 MOST_OPEN = 4096
 
+#: Bytes of text encoded at a time; the arrays for it take tens of times as much, in each worker of an executor.
+SLICE_BYTES = 1 << 20
+
 
 class SquaresPacker:
     """Places pieces (name, start, ids, document length) online; finished sequences go to ``done``."""
@@ -122,7 +125,7 @@ def pack_documents(df: DataFrame, tokenizer_file: str, end_id: int, window: int
         kind = None
         for batch in batches:
             kind = batch["name"].type
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, offsets = encoder.value.encode(part["text"])
                 for k, name in enumerate(part["name"].to_pylist()):
                     packer.add(name, np.append(ids[offsets[k] : offsets[k + 1]], np.uint32(end_id)))
@@ -131,7 +134,7 @@ def pack_documents(df: DataFrame, tokenizer_file: str, end_id: int, window: int
         yield from _pieces(packer, kind)
 
     rows = df.select(F.col(id_col).alias("name"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(pack, f"name {name_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+    return rows.mapInArrow(returning_memory(pack), f"name {name_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
 def _pieces(packer: SquaresPacker, kind: pa.DataType) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from kassa.llm.encoder import TextEncoder
+from kassa.llm.encoder import BATCH, TextEncoder
 from kassa.llm.packing import SquaresPacker, pack_documents, packed_documents
 from kassa.llm.shared_files import resolve
 from kassa.llm.token_files import TokenFileReader, TokenFileWriter, document_token_index, read_documents, write_token_files
@@ -33,6 +33,23 @@ def test_stretches_give_the_ids_of_whole_texts(name, texts):
         assert ids[offsets[k] : offsets[k + 1]].tolist() == PLAIN[name].encode(text or "", add_special_tokens=False).ids
 
 
+def test_new_stretches_are_encoded_in_batches():
+    """Results of the tokenizer are large, so a text of many new words must not hold them all at once."""
+    encoder, seen = TextEncoder(FILES["byte_bpe_50k"]), []
+    encoder._open()
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            seen.append(len(texts))
+            return PLAIN["byte_bpe_50k"].encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"w{k}" for k in range(2 * BATCH + 5))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == PLAIN["byte_bpe_50k"].encode(text, add_special_tokens=False).ids
+    assert sum(seen) == 2 * BATCH + 5 and max(seen) <= BATCH
+
+
 def test_reader_opens_single_frames_and_finds_damage():
     out = io.BytesIO()
     writer = TokenFileWriter(out, 2)
