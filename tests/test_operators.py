@@ -135,3 +135,11 @@ def test_time_frames_grow_with_their_rows(spark):
     for found in (band_count(df, "k", "t", 10**6, "n"), totals_around(df, df, "k", "t", "id", 10**6)):
         frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", found._jdf.queryExecution().analyzed().toString())
         assert frames and set(frames) == {"unboundedpreceding$()"}
+
+
+def test_band_count_adds_up_weights_without_a_join(spark):
+    rows = [(1, 0, 2), (1, 59, 1), (1, 61, 4), (2, 60, 8), (None, 60, 16), (1, None, 32)]
+    df = spark.createDataFrame([(k, None if s is None else dt.datetime.fromtimestamp(s, dt.timezone.utc), w) for k, s, w in rows], "k long, ts timestamp, w long")
+    out = band_count(df, "k", "ts", 60 * 10**6, "n", weight="w")
+    assert {r.w: r.n for r in out.collect()} == {2: 3, 1: 7, 4: 5, 8: 8, 16: 0, 32: 0}
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
